@@ -206,19 +206,16 @@ def fill_dimension_defaults(df: DataFrame) -> DataFrame:
                       "type_bien": DEFAULT_TYPE})
 
 
-def validate_batch(df: DataFrame, sources=tuple(SOURCES), min_rows: int = 10,
+def batch_warnings(counts: DataFrame, sources=tuple(SOURCES), min_rows: int = 10,
                    min_priced_pct: float = 50.0) -> DataFrame:
-    """Per landed batch and expected source: counts and quality warnings.
+    """Warnings from per (batch, source) counts, one row per batch and expected source.
 
-    Expected sources are crossed with the batches present, so a missing
-    source shows up as a row with ``n_rows = 0``.  Warnings never fail a run.
+    Expected sources are attached to every batch present, so a missing
+    source shows up with ``n_rows = 0``.  Warnings never fail a run.
     """
-    counts = (df.groupBy("batch_id", "source")
-              .agg(F.count(F.lit(1)).alias("n_rows"), F.count("prix").alias("n_priced")))
-    grid = (df.select("batch_id").distinct()
+    grid = (counts.select("batch_id").distinct()
             .withColumn("source", F.explode(F.array(*[F.lit(s) for s in sources]))))
-    out = (grid.join(counts, ["batch_id", "source"], "left")
-           .fillna({"n_rows": 0, "n_priced": 0}))
+    out = (grid.join(counts, ["batch_id", "source"], "left").fillna({"n_rows": 0, "n_priced": 0}))
     pct = F.when(F.col("n_rows") > 0, F.col("n_priced") * 100.0 / F.col("n_rows"))
     out = out.withColumn("pct_priced", pct)
     warnings = F.array_compact(F.array(
@@ -228,3 +225,14 @@ def validate_batch(df: DataFrame, sources=tuple(SOURCES), min_rows: int = 10,
     ))
     return out.select("batch_id", "source", F.col("n_rows").cast("long"), F.col("n_priced").cast("long"),
                       "pct_priced", warnings.alias("warnings"))
+
+
+def batch_counts(df: DataFrame) -> DataFrame:
+    """Rows and priced rows per (batch, source)."""
+    return df.groupBy("batch_id", "source").agg(F.count(F.lit(1)).alias("n_rows"), F.count("prix").alias("n_priced"))
+
+
+def validate_batch(df: DataFrame, sources=tuple(SOURCES), min_rows: int = 10,
+                   min_priced_pct: float = 50.0) -> DataFrame:
+    """Per landed batch and expected source: counts and quality warnings."""
+    return batch_warnings(batch_counts(df), sources, min_rows, min_priced_pct)

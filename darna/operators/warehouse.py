@@ -186,3 +186,58 @@ def check_constraints(fact: DataFrame, loc: DataFrame, typ: DataFrame, src: Data
     for part in out[1:]:
         result = result.unionByName(part)
     return result
+
+
+def _extend_dimension(dim: DataFrame, rows: DataFrame, id_col: str, value_cols) -> DataFrame:
+    """Add values first seen in ``rows`` (with their first batch ``_fb``) in batch order."""
+    value_cols = list(value_cols)
+    firsts = rows.groupBy(*value_cols).agg(F.min("batch_id").alias("_fb"))
+    existing = dim.select(id_col, *value_cols)
+    cond = None
+    for c in value_cols:
+        part = firsts[c].eqNullSafe(existing[c])
+        cond = part if cond is None else cond & part
+    new = firsts.where(F.col(value_cols[0]).isNotNull()).join(existing, cond, "left_anti")
+    start = scalar(existing, F.max(id_col), 0)
+    w = Window.orderBy("_fb", *[F.asc_nulls_first(c) for c in value_cols])
+    new = new.withColumn(id_col, (F.lit(start) + F.row_number().over(w)).cast("long")).drop("_fb")
+    return existing.unionByName(new)
+
+
+def merge_batches(fact: DataFrame, loc: DataFrame, typ: DataFrame, src: DataFrame, rows: DataFrame):
+    """Apply several ordered batches to the warehouse at once, as if one after another.
+
+    ``rows`` are load-ready clean rows with ``batch_id`` (ordering the
+    batches), ``batch_ts`` and a non-null ``url``.  Within a batch the highest
+    row_id wins per url.  A url's price and surface come from the last batch
+    holding it, with ``updated_at`` that batch's time; a new url's other
+    columns come from its first batch, which also sets ``created_at``.  New
+    dimension values and new fact ids are numbered in batch order, exactly
+    as sequential loads would number them.  Returns (facts, loc, typ, src).
+    """
+    w = Window.partitionBy("batch_id", "url").orderBy(F.desc("row_id"))
+    per = rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    src2 = _extend_dimension(src.select("id_source", "site_source"),
+                             per.select("batch_id", F.col("source").alias("site_source")), "id_source", ["site_source"])
+    typ2 = _extend_dimension(typ.select("id_type", "type_bien"), per, "id_type", ["type_bien"])
+    loc2 = _extend_dimension(loc.select("id_loc", "ville", "quartier"), per, "id_loc", ["ville", "quartier"])
+    cols = ["row_id", "batch_id", "batch_ts", "id_annonce", "titre", "nb_chambres", "nb_salles_bain", "etage",
+            *FLAGS, "description", "date_scraping", "source", "type_bien", "ville", "quartier"]
+    by_url = per.groupBy("url").agg(
+        F.min_by(F.struct(*cols), "batch_id").alias("f"),
+        F.max_by(F.struct(nan_to_null(F.col("prix")).alias("prix"), "surface_m2", "batch_ts"), "batch_id").alias("l"))
+    ts_last = F.col("l.batch_ts").cast("timestamp_ntz")
+    f = fact.select(*FACT_COLUMNS).withColumn("prix", nan_to_null(F.col("prix")))
+    known = f.join(by_url.select("url", "l", F.lit(True).alias("_hit")), "url", "left")
+    kept = known.select(*[
+        F.when(F.col("_hit"), F.col("l.prix")).otherwise(F.col("prix")).alias("prix") if c == "prix"
+        else F.when(F.col("_hit"), F.col("l.surface_m2")).otherwise(F.col("surface_m2")).alias("surface_m2") if c == "surface_m2"
+        else F.when(F.col("_hit"), ts_last).otherwise(F.col("updated_at")).alias("updated_at") if c == "updated_at"
+        else F.col(c) for c in FACT_COLUMNS])
+    new = by_url.join(f.select("url"), "url", "left_anti").select("url", "f.*", F.col("l.prix").alias("prix"),
+                                                                   F.col("l.surface_m2").alias("surface_m2"),
+                                                                   ts_last.alias("updated_at"))
+    new = resolve_keys(new, loc2, typ2, src2.select("id_source", "site_source"))
+    new = dense_ids(new, ["batch_id", "row_id", "url"], scalar(f, F.max("id"), 0), "id")
+    inserted = new.withColumn("created_at", F.col("batch_ts").cast("timestamp_ntz")).select(*FACT_COLUMNS)
+    return kept.unionByName(inserted), loc2, typ2, src2
