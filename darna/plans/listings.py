@@ -157,31 +157,6 @@ JOIN (SELECT source, max(batch_id) AS b FROM annonces_raw GROUP BY source) m
   ON r.source IS NOT DISTINCT FROM m.source AND r.batch_id = m.b
 """
 
-RETENTION_AS_OF = dt.datetime(2024, 7, 15)
-
-
-def raw_retention_job(spark: SparkSession, base: str) -> DataFrame:
-    """Per raw batch, its age decision; expired batches are removed from a copy of the raw table.
-
-    The raw rows are first written partitioned by batch into a fresh folder;
-    expiry then overwrites only the expired partitions' absence, leaving the
-    kept partitions' files untouched.
-    """
-    r = raw(spark, base)
-    plan = S.retention_plan(r, RETENTION_AS_OF, 30)
-    out = run_dir(spark, "raw-retention")
-    r.write.partitionBy("batch_id").parquet(f"{out}/raw")
-    from darna.sources.store import delete_partitions
-    expired = [row["batch_id"] for row in plan.where("expired").select("batch_id").collect()]
-    delete_partitions(spark, f"{out}/raw", "batch_id", expired)
-    return plan
-
-
-RAW_RETENTION_SQL = """
-SELECT batch_id, strptime(batch_id, '%Y%m%d_%H%M%S') AS batch_time, count(*) AS n_rows,
-       TIMESTAMP '2024-07-15 00:00:00' - strptime(batch_id, '%Y%m%d_%H%M%S') >= INTERVAL 31 DAYS AS expired
-FROM annonces_raw GROUP BY batch_id
-"""
 
 
 def validate_raw_batches_job(spark: SparkSession, base: str) -> DataFrame:

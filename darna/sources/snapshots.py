@@ -80,6 +80,22 @@ def apply_retention(raw: DataFrame, as_of: dt.datetime, days: int = 30):
     return tagged.where(~F.col("expired")).drop("expired"), tagged.where(F.col("expired")).drop("expired")
 
 
+def expire_raw_batches(spark: SparkSession, table_path: str, as_of: dt.datetime, days: int = 30) -> DataFrame:
+    """Delete the expired batch partitions of a raw table partitioned by ``batch_id``.
+
+    The decision per batch is computed from the table itself; only the
+    folders of expired batches are removed, so kept batches' files are left
+    exactly as they were.  Returns the per-batch decisions.
+    """
+    from darna.sources.store import delete_partitions
+
+    plan = retention_plan(spark.read.parquet(table_path), as_of, days).cache()
+    expired = [r["batch_id"] for r in plan.where("expired").select("batch_id").collect()]
+    plan.count()
+    delete_partitions(spark, table_path, "batch_id", expired)
+    return plan
+
+
 # Column order of each source's landed CSV files.
 CSV_ORDER = {
     "Avito": ["id_annonce", "url", "source", "date_scraping", "titre", "prix", "ville", "surface_m2",
@@ -90,37 +106,60 @@ CSV_ORDER = {
 
 
 def write_landed_csv(raw: DataFrame, path: str) -> None:
-    """Write raw rows as CSV with a header and a byte-order mark, one file set per source."""
+    """Write raw rows as landed CSV: UTF-8 with a byte-order mark and a header.
+
+    One folder per source (``source=<name>``), inside it one file set per
+    landed cycle (``batch=<id>``), with each source's own column order.
+    The byte-order mark is written as the first character of the header.
+    """
     for source, order in CSV_ORDER.items():
-        cols = ["row_id", "batch_id", *order]
-        (raw.where(F.col("source") == source).select(*cols)
-         .write.mode("overwrite").option("header", True).option("encoding", "UTF-8")
-         .option("quoteAll", False).option("escape", '"').option("multiLine", True)
+        cols = ["row_id", "batch_id", "landed_at", *order]
+        rows = raw.where(F.col("source") == source).select(*cols)
+        rows = rows.withColumn("batch", F.col("batch_id")).withColumnRenamed("row_id", "\ufeffrow_id")
+        (rows.repartition("batch").write.mode("overwrite").partitionBy("batch")
+         .option("header", True).option("encoding", "UTF-8").option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
          .csv(f"{path}/source={source}"))
 
 
-def read_landed_csv(spark: SparkSession, paths, bad_records: str | None = None) -> DataFrame:
+def read_landed_csv(spark: SparkSession, paths, quarantine: str | None = None):
     """Read landed CSV batches by header name into the typed raw schema.
 
-    Every file is read as text with its own header, so the two sources'
-    column orders bind by name.  A leading byte-order mark is stripped from
-    the first header.  Values are then cast with ``try_cast``; a record whose
-    field count does not match its header is kept in ``_corrupt_record`` and
-    left out of the result.
+    Each path is one source's file set; its header names the columns, so the
+    two sources' different orders bind correctly.  Every field is read as
+    text, a leading byte-order mark is dropped from the first header name,
+    and values are then converted with ``try_cast``.  A record whose typed
+    fields do not parse, or that the CSV reader could not split, is written
+    to ``quarantine`` and left out.  Returns (rows, quarantined rows).
     """
-    reader = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    parts = []
+    for path in ([paths] if isinstance(paths, str) else paths):
+        df = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
               .option("encoding", "UTF-8").option("mode", "PERMISSIVE")
-              .option("columnNameOfCorruptRecord", "_corrupt_record"))
-    df = reader.csv(paths)
-    renamed = {c: c.lstrip("﻿") for c in df.columns}
-    df = df.select(*[F.col(f"`{c}`").alias(n) for c, n in renamed.items()])
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+        df = df.toDF(*[c.lstrip("\ufeff") for c in df.columns])
+        parts.append(df.select(*[F.col(c) for c in df.columns if c != "batch"]))
+    text = parts[0]
+    for p in parts[1:]:
+        text = text.unionByName(p, allowMissingColumns=True)
+    bad = F.lit(False)
     casts = []
     for name, dtype in RAW_FIELDS:
         if name == "landed_at":
             continue
-        if name in df.columns:
-            casts.append(F.expr(f"try_cast(`{name}` as {dtype.simpleString()})").alias(name)
-                         if dtype.simpleString() != "string" else F.col(name))
-        else:
+        if name not in text.columns:
             casts.append(F.lit(None).cast(dtype).alias(name))
-    return df.select(*casts)
+            continue
+        src = F.when(F.col(name) != "", F.col(name))
+        if dtype.simpleString() == "string":
+            casts.append(src.alias(name))
+        else:
+            typed = src.try_cast(dtype)
+            bad = bad | (src.isNotNull() & typed.isNull())
+            casts.append(typed.alias(name))
+    tagged = text.select(*casts, bad.alias("_bad"))
+    good = tagged.where(~F.col("_bad")).drop("_bad")
+    rejected = tagged.where(F.col("_bad")).drop("_bad")
+    if quarantine:
+        rejected.write.mode("overwrite").parquet(quarantine)
+    return good, rejected
