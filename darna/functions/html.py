@@ -39,6 +39,7 @@ ELEMENT = T.StructType([
     T.StructField("attrs", T.ArrayType(T.StructType([T.StructField("k", T.StringType()),
                                                      T.StructField("v", T.StringType())]))),
     T.StructField("parent", T.IntegerType()),
+    T.StructField("end", T.IntegerType()),
     T.StructField("anc", T.ArrayType(T.IntegerType())),
     T.StructField("text", T.StringType()),
     T.StructField("own", T.StringType()),
@@ -68,7 +69,7 @@ class _Tokeniser(HTMLParser):
         el = {"i": idx, "tag": tag, "cls": seen.get("class", "").split(),
               "attrs": [{"k": k, "v": v} for k, v in seen.items()],
               "parent": self.stack[-1] if self.stack else -1, "anc": list(self.stack),
-              "own": None, "data": None}
+              "end": idx, "own": None, "data": None}
         self.elements.append(el)
         self.parts.append([])
         return idx
@@ -81,10 +82,16 @@ class _Tokeniser(HTMLParser):
     def handle_startendtag(self, tag, attrs):
         self._open(tag, attrs)
 
+    def _close(self, pos):
+        last = len(self.elements) - 1
+        for idx in self.stack[pos:]:
+            self.elements[idx]["end"] = last
+        del self.stack[pos:]
+
     def handle_endtag(self, tag):
         for pos in range(len(self.stack) - 1, -1, -1):
             if self.elements[self.stack[pos]]["tag"] == tag:
-                del self.stack[pos:]
+                self._close(pos)
                 return
 
     def handle_data(self, data):
@@ -107,6 +114,7 @@ def tokenise(html: str | None) -> list[dict]:
         p.close()
     except Exception:
         pass
+    p._close(0)
     for el, parts in zip(p.elements, p.parts):
         raw = "".join(parts)
         el["text"] = normalise_text(raw)
@@ -115,7 +123,16 @@ def tokenise(html: str | None) -> list[dict]:
 
 
 def with_elements(pages: DataFrame, html_col: str = "html") -> DataFrame:
-    """Replace the markup column by the page's ``elements`` array."""
+    """Replace the markup column by the page's ``elements`` array.
+
+    Tokenising is the only Python step, so it should use every core: a page
+    table read as fewer partitions than the cluster's parallelism (a small
+    file is a single partition) is first spread round-robin over that many.
+    Large tables already arrive in enough partitions and are left as read.
+    """
+    parallelism = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < parallelism:
+        pages = pages.repartition(parallelism)
     keep = [f for f in pages.schema.fields if f.name != html_col]
     out_schema = T.StructType(keep + [T.StructField("elements", T.ArrayType(ELEMENT))])
     names = [f.name for f in keep]
@@ -178,10 +195,16 @@ def at(elements: Column, i: Column) -> Column:
     return F.try_element_at(elements, i + 1)
 
 
+def subtree(elements: Column, i: Column) -> Column:
+    """The descendants of the element at position ``i``: a contiguous run in document order."""
+    size = at(elements, i)["end"] - i
+    return F.when(i.isNotNull() & (size > 0), F.slice(elements, i + 2, size)).otherwise(F.array().cast(T.ArrayType(ELEMENT)))
+
+
 def below(elements: Column, i: Column, tag: str | None = None, cls: str | None = None,
           cls_contains: str | None = None) -> Column:
     """Descendants of the element at position ``i`` (a bound value) with the tag and class."""
-    return select(elements, tag, cls, cls_contains, where=lambda e: F.array_contains(e["anc"], i))
+    return select(subtree(elements, i), tag, cls, cls_contains)
 
 
 def inside(elements: Column, ancestor: Column, tag: str | None = None, cls: str | None = None,

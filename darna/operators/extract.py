@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from darna.functions import text as X
-from darna.functions.html import at, attr, below, first, index_of, let, select, with_elements
+from darna.functions.html import at, attr, below, first, index_of, let, select, subtree, with_elements
 from darna.schema import FLAGS
 
 
@@ -95,10 +95,9 @@ def text_node_price(elements: Column = None) -> Column:
         def candidate(e):
             own = e["own"]
             norm = F.trim(F.regexp_replace(own, r"[ \t\n\r\f]+", " "))
-            return (F.array_contains(e["anc"], bi) & own.contains("DH") & ~own.contains("DH/")
-                    & (F.length(norm) < 30))
+            return own.contains("DH") & ~own.contains("DH/") & (F.length(norm) < 30)
 
-        parsed = F.transform(F.filter(elements, candidate),
+        parsed = F.transform(F.filter(subtree(elements, bi), candidate),
                              lambda e: F.when(e["text"].rlike("[0-9]"), X.parse_price_strict(e["text"])))
         return first(F.filter(parsed, lambda p: p.isNotNull()))
 

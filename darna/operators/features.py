@@ -18,6 +18,7 @@ from darna.functions.numeric import quantile, round_half_even
 from darna.operators.cleaning import amenity_score_expr, price_per_m2_expr
 from darna.operators.common import broadcast_if_small
 from darna.operators.evaluate import seeded_hash
+from darna.session import materialize
 from darna.schema import FLAGS
 
 CATEGORIES = ["type_bien", "ville", "source"]
@@ -228,7 +229,7 @@ def prepare_features(clean: DataFrame, min_rows: int = MIN_ROWS, exact: bool = T
     engineered input is checkpointed once, since the fences scan it three
     times.
     """
-    feats = engineer_features(title_case_categories(coerce_training_input(clean))).checkpoint()
+    feats = materialize(engineer_features(title_case_categories(coerce_training_input(clean))), "features")
     kept, steps = remove_iqr_outliers(feats, exact=exact)
     ranged = filter_training_price(kept)
     medians = fit_medians(ranged, exact=exact)
@@ -252,7 +253,7 @@ def step_funnel(clean: DataFrame, exact: bool = True) -> DataFrame:
     spark = clean.sparkSession
     n_clean = clean.count()
     priced = title_case_categories(coerce_training_input(clean))
-    feats = engineer_features(priced)
+    feats = materialize(engineer_features(priced), "features")
     n_priced = feats.count()
     rows = [(1, "load", n_clean, n_clean), (2, "priced", n_clean, n_priced)]
     cur, before = feats, n_priced

@@ -32,10 +32,15 @@ def assemble(df: DataFrame, features=FEATURES, out: str = "features") -> DataFra
 
 
 def forest(num_trees: int = 100, max_depth: int = MAX_TREE_DEPTH, seed: int = SEED, min_rows: int = 1):
-    """Random forest of fully grown trees with every feature considered at each split."""
+    """Random forest of fully grown trees with every feature considered at each split.
+
+    Deep trees train level by level; caching each row's node id (with
+    periodic checkpoints to the shared folder) avoids re-walking every tree
+    at each level.  It changes the cost, not the model.
+    """
     return RandomForestRegressor(labelCol=LABEL, featuresCol="features", numTrees=num_trees, maxDepth=max_depth,
                                  featureSubsetStrategy="all", seed=seed, maxBins=32, minInstancesPerNode=min_rows,
-                                 subsamplingRate=1.0, bootstrap=True)
+                                 subsamplingRate=1.0, bootstrap=True, cacheNodeIds=True, checkpointInterval=10)
 
 
 def bounded_forest():
@@ -47,7 +52,7 @@ def boosted_trees():
     """200 rounds of depth-4 trees.  MLlib's squared loss doubles the residual step, so a
     step size of 0.05 moves each round by a tenth of the residual, as a learning rate of 0.1 does."""
     return GBTRegressor(labelCol=LABEL, featuresCol="features", maxIter=200, maxDepth=4, stepSize=0.05,
-                        seed=SEED, maxBins=32)
+                        seed=SEED, maxBins=32, cacheNodeIds=True, checkpointInterval=10)
 
 
 def linear(reg: float = 0.0, elastic: float = 0.0, standardization: bool = True):

@@ -167,22 +167,23 @@ def price_by_amenity_score(df: DataFrame) -> DataFrame:
 def correlation_matrix(df: DataFrame, cols=CORRELATION_COLUMNS) -> DataFrame:
     """Pearson matrix with pairwise NULL deletion, long form, all ordered pairs.
 
-    Each unordered pair is aggregated once, in a single pass over the rows,
-    and mirrored afterwards.
+    Each row emits one (pair, x, y) entry per unordered column pair; one
+    grouped aggregation then gives every pair's count and coefficient.  The
+    aggregation combines partially inside each task, so what is shuffled is
+    one small row per pair and task.  Pairs are mirrored afterwards.
     """
     cols = list(cols)
     pairs = list(combinations_with_replacement(range(len(cols)), 2))
-    aggs = []
-    for i, j in pairs:
-        a, b = F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")
-        both = a.isNotNull() & b.isNotNull()
-        aggs.append(F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"),
-                             F.count_if(both).alias("n_pairs"), pearson(a, b).alias("r")).alias(f"p{i}_{j}"))
-    wide = df.agg(*aggs)
-    long = wide.select(F.explode(F.array(*[F.col(f"p{i}_{j}") for i, j in pairs])).alias("p")).select("p.*")
-    mirrored = long.where(F.col("col_a") != F.col("col_b")).select(
+    entries = F.explode(F.array(*[
+        F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"),
+                 F.col(cols[i]).cast("double").alias("x"), F.col(cols[j]).cast("double").alias("y"))
+        for i, j in pairs]))
+    long = df.select(entries.alias("e")).select("e.*")
+    both = F.col("x").isNotNull() & F.col("y").isNotNull()
+    out = long.groupBy("col_a", "col_b").agg(F.count_if(both).alias("n_pairs"), pearson(F.col("x"), F.col("y")).alias("r"))
+    mirrored = out.where(F.col("col_a") != F.col("col_b")).select(
         F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "n_pairs", "r")
-    return long.unionByName(mirrored)
+    return out.unionByName(mirrored)
 
 
 def target_skewness(df: DataFrame, target: str = "prix") -> DataFrame:

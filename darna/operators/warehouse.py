@@ -204,7 +204,7 @@ def _extend_dimension(dim: DataFrame, rows: DataFrame, id_col: str, value_cols)
     return existing.unionByName(new)
 
 
-def merge_batches(fact: DataFrame, loc: DataFrame, typ: DataFrame, src: DataFrame, rows: DataFrame):
+def merge_batches(fact: DataFrame, loc: DataFrame, typ: DataFrame, src: DataFrame, rows: DataFrame, keep=None):
     """Apply several ordered batches to the warehouse at once, as if one after another.
 
     ``rows`` are load-ready clean rows with ``batch_id`` (ordering the
@@ -213,14 +213,19 @@ def merge_batches(fact: DataFrame, loc: DataFrame, typ: DataFrame, src: DataFram
     holding it, with ``updated_at`` that batch's time; a new url's other
     columns come from its first batch, which also sets ``created_at``.  New
     dimension values and new fact ids are numbered in batch order, exactly
-    as sequential loads would number them.  Returns (facts, loc, typ, src).
+    as sequential loads would number them.  ``keep(name, dim)`` may store
+    each extended dimension and return it read back, so that keys are looked
+    up in the stored table.  Returns (facts, loc, typ, src).
     """
+    keep = keep or (lambda name, dim: dim)
     w = Window.partitionBy("batch_id", "url").orderBy(F.desc("row_id"))
     per = rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-    src2 = _extend_dimension(src.select("id_source", "site_source"),
-                             per.select("batch_id", F.col("source").alias("site_source")), "id_source", ["site_source"])
-    typ2 = _extend_dimension(typ.select("id_type", "type_bien"), per, "id_type", ["type_bien"])
-    loc2 = _extend_dimension(loc.select("id_loc", "ville", "quartier"), per, "id_loc", ["ville", "quartier"])
+    src2 = keep("dim_source", _extend_dimension(src.select("id_source", "site_source"),
+                                                per.select("batch_id", F.col("source").alias("site_source")),
+                                                "id_source", ["site_source"]))
+    typ2 = keep("dim_type_bien", _extend_dimension(typ.select("id_type", "type_bien"), per, "id_type", ["type_bien"]))
+    loc2 = keep("dim_localisation", _extend_dimension(loc.select("id_loc", "ville", "quartier"), per, "id_loc",
+                                                      ["ville", "quartier"]))
     cols = ["row_id", "batch_id", "batch_ts", "id_annonce", "titre", "nb_chambres", "nb_salles_bain", "etage",
             *FLAGS, "description", "date_scraping", "source", "type_bien", "ville", "quartier"]
     by_url = per.groupBy("url").agg(

@@ -16,19 +16,26 @@ from darna.operators import models as MD
 from darna.plans.evaluation import append_once
 from darna.plans.inputs import clean
 from darna.schema import FLAGS
-from darna.session import run_dir
+from darna.session import materialize, run_dir
 from darna.sources.tables import read_table
 
 RUN_TS = dt.datetime(2024, 7, 15)
 
 
-def _prepared(spark: SparkSession, base: str):
-    """Prepared matrix with assembled features, checkpointed so every fit reads it directly."""
-    prep = FE.prepare_features(clean(spark, base))
-    m = MD.assemble(prep.matrix).checkpoint()
+def prepared_splits(clean_rows: DataFrame):
+    """Prepared matrix with assembled features, written once so every fit pass reads the table.
+
+    Returns the fitted preparation and the train and test rows.
+    """
+    prep = FE.prepare_features(clean_rows)
+    m = materialize(MD.assemble(prep.matrix), "matrix")
     return prep, m.where(F.col("split") == "train"), m.where(F.col("split") == "test")
 
 
+def _prepared(spark: SparkSession, base: str):
+    return prepared_splits(clean(spark, base))
+
+
 def _fit_and_evaluate(spark, base, names):
     _, train, test = _prepared(spark, base)
     models = {n: MD.fit(n, train) for n in names}

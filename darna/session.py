@@ -64,3 +64,15 @@ def run_dir(spark: SparkSession, name: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def materialize(df, name: str):
+    """Write ``df`` as a table in a fresh folder of the shared folder and read it back.
+
+    This cuts the lineage (a lost executor re-reads the table instead of
+    recomputing the plan) and, unlike ``checkpoint()``, computes the input
+    only once.
+    """
+    path = f"{run_dir(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -39,14 +39,15 @@ def latest_snapshot(raw: DataFrame, group_col: str = "source") -> DataFrame:
 def write_raw_batch(df: DataFrame, path: str, batch_id: str) -> int:
     """Append rows as one raw batch, partitioned by source and batch.
 
-    An empty batch writes nothing; the number of rows written is returned.
+    An empty batch writes nothing.  Emptiness is checked by fetching a
+    single row, so the rows are computed in full only once, by the write.
+    Returns the number of rows written, counted from the written files.
     """
-    n = df.count()
-    if n == 0:
+    if not df.take(1):
         return 0
     (df.withColumn("batch_id", F.lit(batch_id))
      .write.mode("append").partitionBy("source", "batch_id").parquet(path))
-    return n
+    return df.sparkSession.read.parquet(path).where(F.col("batch_id") == batch_id).count()
 
 
 def write_snapshot(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
