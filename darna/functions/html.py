@@ -195,6 +195,17 @@ def at(elements: Column, i: Column) -> Column:
     return F.try_element_at(elements, i + 1)
 
 
+def within_any(elements: Column, tag: str, ancestor_tag: str, ancestor_cls: str) -> Column:
+    """Elements ``tag`` having an ancestor ``ancestor_tag.ancestor_cls``, in document order.
+
+    This is the CSS descendant selector ``ancestor_tag.ancestor_cls tag``:
+    each element appears once, however many matching ancestors it has.
+    """
+    def pick(anc_ids):
+        return select(elements, tag, where=lambda e: F.exists(e["anc"], lambda a: F.array_contains(anc_ids, a)))
+    return let(F.transform(select(elements, ancestor_tag, cls=ancestor_cls), lambda d: d["i"]), pick)
+
+
 def subtree(elements: Column, i: Column) -> Column:
     """The descendants of the element at position ``i``: a contiguous run in document order."""
     size = at(elements, i)["end"] - i

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from darna.functions import text as X
-from darna.functions.html import at, attr, below, first, index_of, let, select, subtree, with_elements
+from darna.functions.html import at, attr, below, first, index_of, let, select, subtree, with_elements, within_any
 from darna.schema import FLAGS
 
 
@@ -227,15 +227,13 @@ def mubawab_location(elements: Column = None) -> Column:
 
 def mubawab_description(elements: Column = None) -> Column:
     elements = F.col("elements") if elements is None else elements
-    return let(index_of(select(elements, "div", cls=MUBAWAB["description"])),
-               lambda bi: first(below(elements, bi, "p"))["text"])
+    return first(within_any(elements, "p", "div", MUBAWAB["description"]))["text"]
 
 
 def mubawab_attribute_pairs(elements: Column = None) -> Column:
     """Chip keys by first matching test, then label/value features; later pairs win."""
     elements = F.col("elements") if elements is None else elements
-    chips = F.flatten(F.transform(select(elements, "div", cls=MUBAWAB["chip"]),
-                                  lambda d: below(elements, d["i"], "span")))
+    chips = within_any(elements, "span", "div", MUBAWAB["chip"])
 
     def chip(e):
         t = e["text"]

@@ -170,7 +170,8 @@ def correlation_matrix(df: DataFrame, cols=CORRELATION_COLUMNS) -> DataFrame:
     Each row emits one (pair, x, y) entry per unordered column pair; one
     grouped aggregation then gives every pair's count and coefficient.  The
     aggregation combines partially inside each task, so what is shuffled is
-    one small row per pair and task.  Pairs are mirrored afterwards.
+    one small row per pair and task.  Each result row is then emitted in
+    both orientations.
     """
     cols = list(cols)
     pairs = list(combinations_with_replacement(range(len(cols)), 2))
@@ -181,9 +182,10 @@ def correlation_matrix(df: DataFrame, cols=CORRELATION_COLUMNS) -> DataFrame:
     long = df.select(entries.alias("e")).select("e.*")
     both = F.col("x").isNotNull() & F.col("y").isNotNull()
     out = long.groupBy("col_a", "col_b").agg(F.count_if(both).alias("n_pairs"), pearson(F.col("x"), F.col("y")).alias("r"))
-    mirrored = out.where(F.col("col_a") != F.col("col_b")).select(
-        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "n_pairs", "r")
-    return out.unionByName(mirrored)
+    same = F.struct(F.col("col_a"), F.col("col_b"), F.col("n_pairs"), F.col("r"))
+    swapped = F.struct(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), F.col("n_pairs"), F.col("r"))
+    both_ways = F.when(F.col("col_a") == F.col("col_b"), F.array(same)).otherwise(F.array(same, swapped))
+    return out.select(F.explode(both_ways).alias("p")).select("p.*")
 
 
 def target_skewness(df: DataFrame, target: str = "prix") -> DataFrame:

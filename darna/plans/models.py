@@ -113,8 +113,8 @@ def feature_importance_job(spark: SparkSession, base: str) -> DataFrame:
     return MD.feature_importance(spark, models[best]).withColumn("modele", F.lit(best))
 
 
-def model_comparison(spark: SparkSession, base: str) -> DataFrame:
-    """Leaderboard of the six models on the prepared matrix."""
+def model_comparison_job(spark: SparkSession, base: str) -> DataFrame:
+    """The six models trained on the prepared matrix, ranked by test R², best first."""
     _, _, _, _, metrics = _compare(spark, base)
     return EV.model_leaderboard(metrics.withColumn("run_id", F.lit("run")))
 

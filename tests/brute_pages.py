@@ -249,20 +249,20 @@ def avito_attributes(root):
 
 def mubawab_attributes(root):
     out = {}
-    for d in find_all(root, "div", cls="adDetailFeature"):
-        for s in find_all(d, "span"):
-            t = s.text()
-            low = t.lower()
-            toks = t.split()
-            tok = toks[0] if toks else None
-            if "m²" in t:
-                out["Surface"] = t
-            elif "chambre" in low:
-                out["Chambres"] = tok
-            elif "salle" in low and "bain" in low:
-                out["Salles de bain"] = tok
-            elif "pièce" in low:
-                out["Pièces"] = tok
+    chips = {id(n) for d in find_all(root, "div", cls="adDetailFeature") for n in find_all(d, "span")}
+    for s in find_all(root, "span", pred=lambda n: id(n) in chips):
+        t = s.text()
+        low = t.lower()
+        toks = t.split()
+        tok = toks[0] if toks else None
+        if "m²" in t:
+            out["Surface"] = t
+        elif "chambre" in low:
+            out["Chambres"] = tok
+        elif "salle" in low and "bain" in low:
+            out["Salles de bain"] = tok
+        elif "pièce" in low:
+            out["Pièces"] = tok
     for d in find_all(root, "div", cls="adMainFeature"):
         lab = first(find_all(d, "p", cls="adMainFeatureContentLabel"))
         val = first(find_all(d, "p", cls="adMainFeatureContentValue"))
@@ -333,8 +333,8 @@ def mubawab(page_id, url, fetched_at, html):
     title = first(find_all(r, "h1", cls="searchTitle"))
     price = first(find_all(r, "h3", cls="orangeTit"))
     loc = first(find_all(r, "h3", cls="greyTit"))
-    block = first(find_all(r, "div", cls="blockProp"))
-    p = first(find_all(block, "p")) if block is not None else None
+    inside_block = {id(n) for d in find_all(r, "div", cls="blockProp") for n in find_all(d, "p")}
+    p = first(find_all(r, "p", pred=lambda n: id(n) in inside_block))
     attrs = mubawab_attributes(r)
     titre = title.text() if title is not None else ""
     desc = p.text() if p is not None else ""
