@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from darna.operators.common import broadcast_if_small
 from darna.schema import FLAGS, LISTING_COLUMNS, RAW_FIELDS
 
 # Landed cycles are stamped yyyyMMdd_HHmmss; the stamp sorts as time.
@@ -33,7 +34,7 @@ def latest_snapshot(raw: DataFrame, group_col: str = "source") -> DataFrame:
     """
     newest = raw.groupBy(group_col).agg(F.max("batch_id").alias("_newest"))
     cond = raw[group_col].eqNullSafe(newest[group_col]) & (raw["batch_id"] == newest["_newest"])
-    return raw.join(F.broadcast(newest), cond, "left_semi")
+    return raw.join(broadcast_if_small(newest), cond, "left_semi")
 
 
 def write_raw_batch(df: DataFrame, path: str, batch_id: str) -> int:
@@ -91,6 +92,7 @@ def expire_raw_batches(spark: SparkSession, table_path: str, as_of: dt.datetime,
     from darna.sources.store import delete_partitions
 
     plan = retention_plan(spark.read.parquet(table_path), as_of, days).cache()
+    # Only the names of the expired partitions come back: folders are removed by the filesystem client.
     expired = [r["batch_id"] for r in plan.where("expired").select("batch_id").collect()]
     plan.count()
     delete_partitions(spark, table_path, "batch_id", expired)
