@@ -36,7 +36,7 @@ def predictions(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "predictions").dropDuplicates(["prediction_id"])
 
 
-# Reference SQL fragments reused by the report queries.
+# SQL fragments of the shared inputs, reused by the SQL statements of the jobs.
 ANNONCES_SQL = """
     SELECT f.id, f.url, l.ville, l.quartier, t.type_bien, s.site_source AS source,
            CASE WHEN isnan(f.prix) THEN NULL ELSE f.prix END AS prix, f.surface_m2,

@@ -1,6 +1,6 @@
 """Column names and types of the listing data model.
 
-Column names stay French because they are the data contract: ``prix`` price
+Column names stay French, as the source data names them: ``prix`` price
 (MAD), ``ville`` city, ``quartier`` district, ``type_bien`` property type,
 ``titre`` title, ``nb_chambres`` bedrooms, ``nb_salles_bain`` bathrooms,
 ``etage`` floor.  ``Inconnu`` means unknown and is data, not a null.
