@@ -51,6 +51,22 @@ def missing_values_job(spark: SparkSession, base: str) -> DataFrame:
     return PR.missing_values(clean(spark, base))
 
 
+def _missing_sql():
+    text = {"id_annonce", "source", "type_bien", "ville", "nb_chambres", "nb_salles_bain", "etage", "titre",
+            "description", "url"}
+    cols = ["id_annonce", "source", "type_bien", "ville", "prix", "surface_m2", "nb_chambres", "nb_salles_bain",
+            "etage", "parking", "ascenseur", "balcon", "piscine", "jardin", "titre", "description", "url",
+            "date_scraping", "prix_m2", "score_equipements"]
+    parts = [f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL"
+             + (f" OR {c} = ''" if c in text else "") + ") AS n_missing, count(*) AS total FROM c" for c in cols]
+    return (f"WITH c AS ({CLEAN_SQL}), m AS ({' UNION ALL '.join(parts)}) "
+            "SELECT column_name, n_missing, round_even(n_missing * 100.0 / total, 1) AS pct_missing "
+            "FROM m WHERE n_missing > 0")
+
+
+MISSING_VALUES_SQL = _missing_sql()
+
+
 def dataset_overview_job(spark: SparkSession, base: str) -> DataFrame:
     return PR.dataset_overview(clean(spark, base))
 
