@@ -266,3 +266,30 @@ def daily_batch_stats_job(spark: SparkSession, base: str) -> DataFrame:
     back = spark.read.schema(out.select("batch_id", "total_annonces", "avito", "mubawab", "types_biens",
                                         "villes_top5", "prix_moyen", "prix_median", "day").schema).json(path)
     return back.select(*out.columns)
+
+
+DAILY_BATCH_STATS_SQL = """
+WITH last AS (SELECT strptime(batch_id, '%Y%m%d_%H%M%S')::DATE AS day, max(batch_id) AS batch_id
+              FROM annonces_raw GROUP BY 1),
+r AS (SELECT * FROM annonces_raw WHERE batch_id IN (SELECT batch_id FROM last)),
+d AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY batch_id, titre, ville
+        ORDER BY CASE source WHEN 'Avito' THEN 0 WHEN 'Mubawab' THEN 1 ELSE 2 END, row_id) = 1),
+c AS (SELECT batch_id, source, ville, prix,
+             CASE lower(type_bien) WHEN 'appartement' THEN 'Appartement' WHEN 'villa' THEN 'Villa'
+                  WHEN 'maison' THEN 'Maison' WHEN 'riad' THEN 'Riad' WHEN 'duplex' THEN 'Duplex'
+                  ELSE 'Appartement' END AS type_bien
+      FROM d WHERE (prix IS NOT NULL OR surface_m2 IS NOT NULL) AND (prix IS NULL OR prix BETWEEN 50000 AND 50000000)
+        AND (surface_m2 IS NULL OR surface_m2 BETWEEN 10 AND 10000) AND length(ville) > 0),
+t AS (SELECT batch_id, map_from_entries(list((type_bien, n))) AS types_biens
+      FROM (SELECT batch_id, type_bien, count(*) AS n FROM c GROUP BY ALL) GROUP BY batch_id),
+v AS (SELECT batch_id, map_from_entries(list((ville, n))) AS villes_top5
+      FROM (SELECT * FROM (SELECT batch_id, ville, count(*) AS n FROM c GROUP BY batch_id, ville)
+            QUALIFY row_number() OVER (PARTITION BY batch_id ORDER BY n DESC, ville) <= 5) GROUP BY batch_id),
+s AS (SELECT batch_id, count(*) AS total_annonces, count(*) FILTER (WHERE source = 'Avito') AS avito,
+             count(*) FILTER (WHERE source = 'Mubawab') AS mubawab, avg(prix) AS prix_moyen,
+             quantile_cont(prix, 0.5) AS prix_median FROM c GROUP BY batch_id)
+SELECT last.day, last.batch_id, coalesce(s.total_annonces, 0) AS total_annonces, coalesce(s.avito, 0) AS avito,
+       coalesce(s.mubawab, 0) AS mubawab, coalesce(t.types_biens, MAP {}) AS types_biens,
+       coalesce(v.villes_top5, MAP {}) AS villes_top5, s.prix_moyen, s.prix_median
+FROM last LEFT JOIN s USING (batch_id) LEFT JOIN t USING (batch_id) LEFT JOIN v USING (batch_id)
+"""
