@@ -87,7 +87,9 @@ def cross_validate_job(spark: SparkSession, base: str) -> DataFrame:
         return name, f, r2
 
     tasks = [(n, f) for n in MD.MODEL_FACTORIES for f in range(5)]
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    # Small fits leave most cores idle, so fold fits are submitted as concurrent Spark jobs.
+    workers = max(1, min(len(tasks), spark.sparkContext.defaultParallelism))
+    with ThreadPoolExecutor(max_workers=workers) as pool:
         rows = list(pool.map(one, tasks))
     df = spark.createDataFrame(rows, "modele string, fold int, r2 double")
     stats = df.groupBy("modele").agg(F.avg("r2").alias("cv_mean"), F.stddev_pop("r2").alias("cv_std"))
