@@ -96,9 +96,18 @@ def cross_validate_job(spark: SparkSession, base: str) -> DataFrame:
     return df.join(stats, "modele")
 
 
+def fit_all(spark: SparkSession, names, train: DataFrame) -> dict:
+    """Fit several models on the same rows as concurrent Spark jobs."""
+    names = list(names)
+    workers = max(1, min(len(names), spark.sparkContext.defaultParallelism))
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        fitted = list(pool.map(lambda n: MD.fit(n, train), names))
+    return dict(zip(names, fitted))
+
+
 def _compare(spark, base, names=tuple(MD.MODEL_FACTORIES)):
     prep, train, test = _prepared(spark, base)
-    models = {n: MD.fit(n, train) for n in names}
+    models = fit_all(spark, names, train)
     metrics = MD.evaluate(models, train, test)
     return prep, train, test, models, metrics
 
