@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-import os
+import atexit
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Tables written by ``materialize`` in this process, by path.
+_scratch: dict[str, SparkSession] = {}
 
 
 def get_session(master: str | None = None, shuffle_partitions: int | None = None,
@@ -38,41 +41,63 @@ def get_session(master: str | None = None, shuffle_partitions: int | None = None
 def shared_dir(spark: SparkSession) -> str:
     """Folder shared by the cluster, as named by ``spark.checkpoint.dir``.
 
-    When the setting is absent and Spark runs in local mode, a private
-    folder is created and registered as the checkpoint folder.  On a cluster
-    the setting is required, because a machine-local folder would not be
-    visible to the executors.
+    When the setting is absent and Spark runs in local mode, a private folder
+    is created and registered as the context's checkpoint folder.  On a
+    cluster the setting is required, because a machine-local folder would not
+    be visible to the executors.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         path = tempfile.mkdtemp(prefix="darna-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(path)
     return path.rstrip("/")
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a job, under the shared folder."""
-    base = shared_dir(spark)
-    path = f"{base}/darna-runs/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """Path of a fresh folder for one run of a job, under the shared folder; the first write creates it."""
+    return f"{shared_dir(spark)}/darna-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df, name: str):
+def materialize(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as a table in a fresh folder of the shared folder and read it back.
 
     This cuts the lineage (a lost executor re-reads the table instead of
     recomputing the plan) and, unlike ``checkpoint()``, computes the input
-    only once.
+    only once.  The table lives until ``release`` is called on it or the
+    program ends.
     """
-    path = f"{run_dir(df.sparkSession, name)}/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    if not _scratch:
+        atexit.register(_remove_scratch)
+    _scratch[path] = spark
+    df.write.partitionBy(*partition_by).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    table._scratch_path = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned, once no later step reads them."""
+    for table in tables:
+        path = getattr(table, "_scratch_path", None)
+        if path in _scratch:
+            _delete(_scratch.pop(path), path)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _remove_scratch() -> None:
+    """At the end of the program: what is left of the tables that this process wrote."""
+    while _scratch:
+        path, spark = _scratch.popitem()
+        if spark.sparkContext._jsc is None:  # already stopped; the cluster's own clean-up applies
+            return
+        _delete(spark, path)

@@ -1,7 +1,6 @@
 """Shared fixtures: one local Spark session and the folder of stored test tables."""
 
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
@@ -20,8 +19,6 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.sql.adaptive.enabled", "true"))
     s = builder.getOrCreate()
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="darna-test-"))
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
