@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from darna.llm import bpe, decontamination, fingerprints, near_duplicates, repeated_text, secrets, token_files, toxicity, url_filter
+from darna.llm import bpe, decontamination, fingerprints, language, near_duplicates, repeated_text, secrets, token_files, toxicity, url_filter
 from darna.session import run_dir
 
 END_OF_TEXT = 2
@@ -111,3 +111,9 @@ def repeated_text_removal(spark: SparkSession, base: str) -> DataFrame:
     return docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                        F.coalesce(F.octet_length("text") - F.octet_length("kept"), F.lit(0)).cast("long").alias("n_removed"),
                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_languages(spark: SparkSession, base: str) -> DataFrame:
+    """The language of every stored page, learnt from the documents' languages."""
+    pages = _table(spark, base, "pages").select("page_id", "url", "html")
+    return language.identify(pages, _table(spark, base, "documents")).drop("url", "html")
