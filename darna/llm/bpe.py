@@ -49,6 +49,7 @@ class MergeTable:
         # A token that starts further back than this can't end at the next symbol: the encoder's lookahead.
         self.lookahead = max(map(len, self.parts), default=1)
         self._fits: dict[tuple[str, str], bool] = {}
+        self._edges: tuple[dict, dict] = ({}, {})
         self.automaton = ahocorasick.Automaton()
         for token in self.ids:
             self.automaton.add_word(token, token)
@@ -63,12 +64,15 @@ class MergeTable:
 
     def _edge(self, token: str, side: int) -> list[tuple[str, float]]:
         """Pieces at one edge while ``token`` is built, smallest first, each with the rank that ends it."""
-        out, until = [(token, float("inf"))], 0
+        if known := self._edges[side].get(token):
+            return known
+        whole, out = token, [(token, float("inf"))]
         while token in self.parts:
             until = self.rank[self.parts[token]]
             token = self.parts[token][side]
             out.append((token, until))
-        return out[::-1]
+        self._edges[side][whole] = out[::-1]
+        return self._edges[side][whole]
 
     def fits(self, left: str, right: str) -> bool:
         """Whether BPE keeps the border between two neighbouring tokens."""
@@ -94,13 +98,14 @@ class MergeTable:
 
     def tokens(self, word: str) -> Iterator[int]:
         """Ids of one word of packed symbols, emitted once no continuation can change them."""
-        last, done = [""], 0  # last[n]: final token of the prefix of done + n symbols
+        last, done, known = [""], 0, self._fits  # last[n]: final token of the prefix of done + n symbols
         for end, token in self.automaton.iter(word):  # the vocabulary's tokens by where they end
             at = end + 1 - done
             if at < len(last):
                 continue  # the encoding of this prefix is known already
             before = last[at - len(token)]
-            if not before or self._fits.get((before, token)) or self.fits(before, token):
+            fits = not before or known.get((before, token))
+            if fits or fits is None and self.fits(before, token):
                 last.append(token)
                 if at >= 8 * self.lookahead:
                     agreed = self._agreed(last)

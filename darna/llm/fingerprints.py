@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from darna.llm.shingles import in_portions, mix, shingle_hashes
+from darna.llm.shingles import in_portions, in_slices, mix, shingle_hashes
 
 BINS, BITS = 512, 4
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -58,7 +58,7 @@ def fingerprint(text: Column) -> Column:
     """
     @F.arrow_udf("binary")
     def one_permutation(texts: pa.Array) -> pa.Array:
-        return pa.array(fingerprints([t.as_py().encode() for t in texts]), pa.binary())
+        return in_slices(lambda part: pa.array(fingerprints([t.as_py().encode() for t in part]), pa.binary()), texts)
 
     return F.lower(F.coalesce(F.hex(one_permutation(F.coalesce(text, F.lit("")))), F.lit("")))
 

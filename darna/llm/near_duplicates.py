@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from darna.llm.components import connected_components
-from darna.llm.shingles import in_portions, mix, shingle_hashes
+from darna.llm.shingles import in_portions, in_slices, mix, shingle_hashes
 from darna.session import materialize, release
 
 SLOTS, BAND = 128, 5
@@ -98,7 +98,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> D
     """The pairs (u, v) of documents whose full shingle sets are alike enough."""
     @F.arrow_udf("binary")
     def whole_set(text: pa.Array) -> pa.Array:
-        return pa.array([s.tobytes() for s in shingle_sets(_texts(text), width)], pa.binary())
+        return in_slices(lambda part: pa.array([s.tobytes() for s in shingle_sets(_texts(part), width)], pa.binary()), text)
 
     @F.arrow_udf("boolean")
     def linked(x: pa.Array, y: pa.Array) -> pa.Array:
@@ -165,7 +165,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5) ->
 
     @F.arrow_udf(SKETCH_DDL)
     def sketch(text: pa.Array) -> pa.Array:
-        return pa.array(sketches(_texts(text), width), SKETCH)
+        return in_slices(lambda part: pa.array(sketches(_texts(part), width), SKETCH), text)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
     every = materialize(texts.withColumn("s", sketch("text")).select("id", "s.*"), "sketches")
@@ -194,7 +194,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5) ->
 
     @F.arrow_udf("bigint")
     def set_size(text: pa.Array) -> pa.Array:
-        return pa.array([len(s) for s in shingle_sets(_texts(text), width)], pa.int64())
+        return in_slices(lambda part: pa.array([len(s) for s in shingle_sets(_texts(part), width)], pa.int64()), text)
 
     return (docs.join(groups, F.col("doc_id") == F.col("_node"), "left")
             .withColumns({"n_shingles": set_size(F.coalesce("text", F.lit(""))), "component_id": F.coalesce("_least", "doc_id")})

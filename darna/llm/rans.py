@@ -1,6 +1,6 @@
 """Interleaved range asymmetric numeral systems for token ids.
 
-A frequency table gives every id a share of 2**22 slots.  ``lanes`` coders run
+A frequency table gives every id a share of 2**20 slots.  ``lanes`` coders run
 side by side, one numpy operation for all; token t of a block belongs to lane
 t modulo ``lanes``.  States stay within [2**31, 2**63) and move 32 bits at a
 time into one stream of words, which the decoder reads in the order of the
@@ -14,7 +14,7 @@ import zlib
 
 import numpy as np
 
-BITS = 22
+BITS = 20
 CHECKPOINT = 256
 _LOW = np.uint64(1 << 31)
 _SHIFT, _WORD, _UP = np.uint64(BITS), np.uint64(32), np.uint64(63 - BITS)
@@ -34,7 +34,7 @@ class SlotTable:
         if used.any():
             self.freq[np.argmax(self.freq)] += (1 << BITS) - self.freq.sum()
         self.start = (np.cumsum(self.freq) - self.freq).astype(np.uint64)
-        self.owner = np.repeat(np.arange(len(self.freq), dtype=np.uint32), self.freq)
+        self.owner = np.repeat(np.arange(len(self.freq), dtype=np.uint16 if len(self.freq) <= 1 << 16 else np.uint32), self.freq)
         self.freq = self.freq.astype(np.uint64)
 
 

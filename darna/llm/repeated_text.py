@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from darna.llm.shingles import Rolling, in_portions, mix
+from darna.llm.shingles import Rolling, in_portions, in_slices, mix
 from darna.session import materialize, release
 
 PIECE, STEP = 24, 20
@@ -95,10 +95,13 @@ def find_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
 
     @F.arrow_udf("array<struct<start:int, count:int, at:int, anchor:bigint, content:bigint>>")
     def runs(data: pa.Array) -> pa.Array:
-        return _listed(list(runs_of([d.as_py() for d in data], length)), fields)
+        return in_slices(lambda part: _listed(list(runs_of([d.as_py() for d in part], length)), fields), data)
 
     @F.arrow_udf("array<struct<core:bigint, start:int, count:int, data:binary>>")
     def groups(data: pa.Array, found: pa.Array) -> pa.Array:
+        return in_slices(cut_groups, data, found)
+
+    def cut_groups(data: pa.Array, found: pa.Array) -> pa.Array:
         out = []
         for text, rows in zip(data, found, strict=True):
             text, cut = text.as_py(), []
@@ -115,6 +118,9 @@ def find_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
 
     @F.arrow_udf("array<bigint>")
     def strings(data: pa.Array) -> pa.Array:
+        return in_slices(each_string, data, rows=2048)
+
+    def each_string(data: pa.Array) -> pa.Array:
         parts = [d.as_py() for d in data]
         counts = np.array([len(p) - length + 1 for p in parts], np.int64)
         offsets, begins = np.concatenate([[0], np.cumsum(counts)]), np.cumsum([0, *map(len, parts)])[:-1]
@@ -123,15 +129,22 @@ def find_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
 
     every = docs.select("doc", "tie", F.explode(runs("data")).alias("r")).select("doc", "tie", "r.*")
     known = materialize(_again(every, "anchor"), "runs")
-    whole = _later(known, "content")
+    whole = materialize(_later(known, "content"), "repeated-runs")
     # The earliest run of each content, where its anchor has other contents too.
     first = known.groupBy("content").agg(F.min(F.struct("doc", "tie", "start", "count", "at", "anchor")).alias("r")).select("r.*")
-    edges = (_again(first, "anchor").groupBy("doc", "tie").agg(F.collect_list(F.struct("start", "count", "at")).alias("found")))
-    cut = docs.join(edges, ["doc", "tie"]).select("doc", "tie", F.explode(groups("data", "found")).alias("g")).select("doc", "tie", "g.*")
-    near = materialize(_again(materialize(cut.dropDuplicates(["doc", "tie", "start", "core"]), "cores"), "core"), "edges")
+    edges = materialize(_again(first, "anchor").groupBy("doc", "tie").agg(F.collect_list(F.struct("start", "count", "at")).alias("found")), "edges")
+    release(known)
+    # Repeated rows of a document are one document.
+    cut = docs.join(edges, ["doc", "tie"]).select("doc", "tie", F.explode(groups("data", "found")).alias("g"))
+    cores = materialize(cut.select("doc", "tie", "g.*").dropDuplicates(["doc", "tie", "start", "core"]), "cores")
+    release(edges)
+    near = materialize(_again(cores, "core"), "repeated-cores")
+    release(cores)
     single = near.select("doc", "tie", F.posexplode(strings("data")).alias("n", "string"), F.col("start").alias("s"))
     single = single.select("doc", "tie", (F.col("s") + F.col("n")).alias("start"), F.lit(1).alias("count"), "string")
-    return whole.unionByName(_later(single, "string"))
+    found = materialize(whole.unionByName(_later(single, "string")), "repeats")
+    release(whole, near)
+    return found
 
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:

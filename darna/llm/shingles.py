@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -65,7 +66,7 @@ def shingle_hashes(texts: list[bytes], width: int = 5) -> tuple[np.ndarray, np.n
     return Rolling(joined).hashes(starts[first], ends[last] - starts[first]), offsets
 
 
-def in_portions(texts, size: int = 4_000_000):
+def in_portions(texts, size: int = 1_000_000):
     """Split texts into lists of at most ``size`` bytes, or of one longer text."""
     portion, held = [], 0
     for text in texts:
@@ -76,3 +77,9 @@ def in_portions(texts, size: int = 4_000_000):
         held += len(text)
     if portion:
         yield portion
+
+
+def in_slices(judge, *columns: pa.Array, rows: int = 256) -> pa.Array:
+    """Apply a function of Arrow arrays to a few rows at a time, so that its Python objects stay few."""
+    parts = [judge(*(c.slice(at, rows) for c in columns)) for at in range(0, max(1, len(columns[0])), rows)]
+    return pa.concat_arrays(parts)

@@ -10,11 +10,12 @@ table that all blocks share.
 
 from __future__ import annotations
 
-import os
-import re
+import json
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,52 +31,45 @@ CODED = pa.struct([("n_ids", pa.int64()), ("lanes", pa.int32()), ("states", pa.b
 CODED_DDL = "struct<n_ids:bigint, lanes:int, states:binary, places:array<bigint>, words:binary, checksum:bigint>"
 DOCS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.binary())])
 
-# A blank between two characters that aren't white space always begins a new word of byte-level BPE.
-_BORDER = re.compile(r"(?<=\S) (?=\S)")
+# How byte-level BPE splits text into words, in the pattern language of tiktoken.
+_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class WordEncoder:
-    """Byte-level BPE of whole texts by the tokenizers library, which sees each distinct word once.
+class TextEncoder:
+    """Byte-level BPE of whole texts by a tokenizer file (JSON).
 
-    The memory of words is bounded; it starts anew when it holds ``remember``.
+    tiktoken runs the file's vocabulary: ids of merged tokens ascend in the
+    order of the merges, so they are its ranks.  The ids are those of the
+    tokenizers library, in a fraction of its time.
     """
 
-    def __init__(self, path: str, remember: int = 500_000):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        byte_of = {symbol: n for n, symbol in enumerate(byte_symbols())}
+        ranks = {bytes(map(byte_of.__getitem__, token)): n for token, n in spec["model"]["vocab"].items() if token not in special}
+        self._bpe = tiktoken.Encoding("file", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens=special)
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_padding()
-        self.tokenizer.no_truncation()
-        self.known: dict[str, bytes] = {}
-        self.remember = remember
+    def encode(self, text: str) -> bytes:
+        """Ids as little-endian unsigned 32-bit integers; strings of special tokens become these."""
+        return self._bpe.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
-    def _encode(self, pieces: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(pieces, add_special_tokens=False)]
 
-    def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers."""
-        if not text:
-            return b""
-        head, *pieces = text.split(" ")
-        new = [p for p in set(pieces).difference(self.known)]
-        if any(p != p.strip() or not p for p in [*new, head]):  # white space beside a blank: not a border there
-            return b"".join(self._encode([(" " if n else "") + p for n, p in enumerate(_BORDER.split(text))]))
-        if len(self.known) > self.remember:
-            self.known.clear()
-            new = list(set(pieces))
-        self.known.update(zip(new, self._encode([" " + p for p in new]), strict=True))
-        return self._encode([head])[0] + b"".join(map(self.known.__getitem__, pieces))
+def byte_symbols() -> list[str]:
+    """The printable character that stands for each byte: itself if it has a glyph, else the next from U+0100."""
+    glyph = [33 <= b <= 126 or 161 <= b <= 255 and b != 173 for b in range(256)]
+    return [chr(b if glyph[b] else 256 + b - sum(glyph[:b])) for b in range(256)]
 
 
-_encoders: dict[str, WordEncoder] = {}
+_encoders: dict[str, TextEncoder] = {}
 
 
 def _blocks_of(tokenizer: str, end_id: int, block_ids: int):
     """Encode a task's documents, in their order, into blocks of at least ``block_ids`` ids."""
 
     def run(batches):
-        encoder = _encoders.get(tokenizer) or _encoders.setdefault(tokenizer, WordEncoder(tokenizer))
+        encoder = _encoders.get(tokenizer) or _encoders.setdefault(tokenizer, TextEncoder(tokenizer))
         part, end, first = TaskContext.get().partitionId(), np.array([end_id], "<u4").tobytes(), 0
         docs, texts, held = [], [], 0
 
@@ -109,25 +103,24 @@ def _count(batches):
     yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())], ["id", "n"])
 
 
+class FrequencyTable:
+    """Counts of all token ids, from which each Python worker builds the slot table once."""
+
+    def __init__(self, counts: np.ndarray):
+        self.counts = counts
+
+    @cached_property
+    def slots(self) -> rans.SlotTable:
+        return rans.SlotTable(self.counts)
+
+
 def _shared_table(counts: DataFrame):
     """The frequency table for every task; its size is that of the vocabulary."""
     rows = counts.collect()
     dense = np.zeros(max((r["id"] for r in rows), default=-1) + 1, np.int64)
     for r in rows:
         dense[r["id"]] = r["n"]
-    return counts.sparkSession.sparkContext.broadcast(dense)
-
-
-_tables: dict[int, rans.SlotTable] = {}
-
-
-def _slots(shared) -> rans.SlotTable:
-    """The slot table of a broadcast count table, built once in each Python worker."""
-    key = id(shared.value)
-    if key not in _tables:
-        _tables.clear()
-        _tables[key] = rans.SlotTable(shared.value)
-    return _tables[key]
+    return counts.sparkSession.sparkContext.broadcast(FrequencyTable(dense))
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, block_ids: int = 1 << 19) -> None:
@@ -148,7 +141,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, b
 
     @F.arrow_udf(CODED_DDL)
     def coded(ids: pa.Array) -> pa.Array:
-        return pa.array([rans.encode(np.frombuffer(i.as_py(), "<u4"), _slots(shared)) for i in ids], CODED)
+        return pa.array([rans.encode(np.frombuffer(i.as_py(), "<u4"), shared.value.slots) for i in ids], CODED)
 
     raw.withColumn("coded", coded("ids")).select("part", "first", "doc_ids", "lengths", "coded.*").write.parquet(f"{path}/blocks")
     release(raw)
@@ -167,7 +160,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for row in range(batch.num_rows):
                 block = batch.slice(row, 1).to_pylist()[0]
-                ids = rans.decode(block, _slots(shared))
+                ids = rans.decode(block, shared.value.slots)
                 ends = np.cumsum([0, *block["lengths"]])
                 starts = ends[:-1] + block["offset"] + block["first"]
                 yield pa.RecordBatch.from_arrays(
