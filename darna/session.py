@@ -82,11 +82,16 @@ def materialize(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) ->
 
 
 def release(*tables: DataFrame) -> None:
-    """Remove tables that ``materialize`` returned, once no later step reads them."""
+    """Remove tables that ``materialize`` returned, once no later step reads them.
+
+    Spark drops the shuffle files of finished steps when the JVM of its driver
+    collects garbage, which can take long on its own; so this asks for it.
+    """
     for table in tables:
         path = getattr(table, "_scratch_path", None)
         if path in _scratch:
             _delete(_scratch.pop(path), path)
+            table.sparkSession.sparkContext._jvm.System.gc()
 
 
 def _delete(spark: SparkSession, path: str) -> None:
