@@ -26,6 +26,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from darna.llm.shingles import in_slices
+
 _ENDS = 0x100000  # added to the code of a word's last symbol
 # How the tokenizer files split lower-case ASCII text into words; other text is left to the files' own rules.
 _ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\t-\r a-z0-9]+")
@@ -91,7 +93,7 @@ class MergeTable:
                     j += 1
                 if i == len(lefts) or j == len(rights):
                     break
-            if len(self._fits) >= 1_000_000:
+            if len(self._fits) >= 200_000:
                 self._fits.clear()
             self._fits[left, right] = known
         return known
@@ -139,7 +141,7 @@ class Encoder:
     words; none of them looks across a blank.
     """
 
-    def __init__(self, path: str, remember: int = 500_000):
+    def __init__(self, path: str, remember: int = 250_000):
         self.table, self.remember = MergeTable(path), remember
         self.rules = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}  # pieces between blanks
@@ -235,7 +237,7 @@ def encode(text: Column, path: str) -> Column:
     @F.arrow_udf("binary")
     def bpe_encode(texts: pa.Array) -> pa.Array:
         encoder = _tool("encoder", path)
-        return pa.array([encoder.encode(t.as_py()) for t in texts], pa.binary())
+        return in_slices(lambda part: pa.array([encoder.encode(t.as_py()) for t in part], pa.binary()), texts)
 
     return bpe_encode(F.coalesce(text, F.lit("")))
 
@@ -245,6 +247,6 @@ def decode(ids: Column, path: str) -> Column:
     @F.arrow_udf("string")
     def bpe_decode(packed: pa.Array) -> pa.Array:
         decoder = _tool("decoder", path)
-        return pa.array([decoder.decode(p.as_py()) for p in packed], pa.string())
+        return in_slices(lambda part: pa.array([decoder.decode(p.as_py()) for p in part], pa.string()), packed)
 
     return bpe_decode(F.coalesce(ids, F.lit(b"")))

@@ -55,7 +55,7 @@ class ToxicityModel:
         for word in words.difference(known):
             known[word] = sum(self.weights.get(f, 0.0) for f in features(word))
         total = self.bias + sum(map(known.__getitem__, words))
-        if len(known) > 1_000_000:
+        if len(known) > 250_000:
             known.clear()
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
