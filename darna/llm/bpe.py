@@ -47,7 +47,6 @@ class MergeTable:
         self.rank = {pair: rank for rank, pair in reversed(list(enumerate(pairs)))}
         self.parts = {a + b: (a, b) for a, b in reversed(pairs)}
         self.ids = {self._packed(t): i for t, i in vocab.items() if t not in self.special}
-        self.text = {i: t for t, i in [*vocab.items(), *self.special.items()]}
         # A token that starts further back than this can't end at the next symbol: the encoder's lookahead.
         self.lookahead = max(map(len, self.parts), default=1)
         self._fits: dict[tuple[str, str], bool] = {}
@@ -141,7 +140,7 @@ class Encoder:
     words; none of them looks across a blank.
     """
 
-    def __init__(self, path: str, remember: int = 250_000):
+    def __init__(self, path: str, remember: int = 100_000):
         self.table, self.remember = MergeTable(path), remember
         self.rules = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}  # pieces between blanks
@@ -209,6 +208,17 @@ class Decoder:
         return "".join([*parts, self.finish()])
 
 
+def vocabulary(path: str) -> list[bytes]:
+    """The vocabulary strings of a tokenizer file by id; unused ids have none."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    ids = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
+    pieces = [b""] * (max(ids.values()) + 1)
+    for token, number in ids.items():
+        pieces[number] = token.encode()
+    return pieces
+
+
 _tools: dict[tuple[str, str], object] = {}
 
 
@@ -218,8 +228,7 @@ def _tool(kind: str, path: str):
         if kind == "encoder":
             _tools[kind, path] = Encoder(path)
         else:
-            text = MergeTable(path).text
-            _tools[kind, path] = Decoder([text.get(i, "").encode() for i in range(max(text) + 1)])
+            _tools[kind, path] = Decoder(vocabulary(path))
     return _tools[kind, path]
 
 

@@ -80,6 +80,11 @@ def in_portions(texts, size: int = 1_000_000):
 
 
 def in_slices(judge, *columns: pa.Array, rows: int = 256) -> pa.Array:
-    """Apply a function of Arrow arrays to a few rows at a time, so that its Python objects stay few."""
+    """Apply a function of Arrow arrays to a few rows at a time, so that its Python objects stay few.
+
+    Arrow's allocator first returns what earlier batches left to the system:
+    several workers share an executor's memory.
+    """
+    pa.default_memory_pool().release_unused()
     parts = [judge(*(c.slice(at, rows) for c in columns)) for at in range(0, max(1, len(columns[0])), rows)]
     return pa.concat_arrays(parts)
