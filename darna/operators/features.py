@@ -37,6 +37,10 @@ SEED = 42
 MIN_ROWS = 10
 
 
+class TooFewRows(ValueError):
+    """There are not enough complete rows to train on."""
+
+
 def coerce_training_input(df: DataFrame) -> DataFrame:
     """Flags as integers (NULL -> 0), price and surface as numbers, unpriced rows dropped."""
     out = df
@@ -84,7 +88,8 @@ def remove_iqr_outliers(df: DataFrame, cols=OUTLIER_COLUMNS, k: float = 3.0, exa
     """Drop rows outside [q1 - k·IQR, q3 + k·IQR], column after column.
 
     Each column's quartiles come from the survivors of the previous column:
-    one aggregate job per column returns the two quartiles and the row count.
+    one aggregate job per column returns the two quartiles and the row count,
+    which is also the number of rows that the column before it left.
     Returns the surviving rows and the per-column report.
     """
     steps = []
@@ -101,8 +106,12 @@ def remove_iqr_outliers(df: DataFrame, cols=OUTLIER_COLUMNS, k: float = 3.0, exa
             iqr = q3 - q1
             lo, hi = q1 - k * iqr, q3 + k * iqr
             nxt = cur.where(v.isNull() | v.between(lo, hi))
-        steps.append(OutlierStep(c, q1, q3, lo, hi, st["n"], -1))
+        if steps:
+            steps[-1].rows_after = st["n"]
+        steps.append(OutlierStep(c, q1, q3, lo, hi, st["n"], st["n"]))
         cur = nxt
+    if steps:
+        steps[-1].rows_after = cur.count()
     return cur, steps
 
 
@@ -204,7 +213,7 @@ def drop_incomplete(df: DataFrame, cols, min_rows: int = MIN_ROWS) -> DataFrame:
     out = df.dropna(subset=list(cols))
     n = out.count()
     if n < min_rows:
-        raise ValueError(f"only {n} complete training rows, {min_rows} needed")
+        raise TooFewRows(f"only {n} complete training rows, {min_rows} needed")
     return out
 
 
@@ -271,7 +280,7 @@ def step_funnel(clean: DataFrame, exact: bool = True) -> DataFrame:
     n_complete = imputed.dropna(subset=IMPUTED + CATEGORIES + ["prix", *FLAGS]).count()
     rows.append((7, "complete", n_range, n_complete))
     if n_complete < MIN_ROWS:
-        raise ValueError(f"only {n_complete} complete training rows, {MIN_ROWS} needed")
+        raise TooFewRows(f"only {n_complete} complete training rows, {MIN_ROWS} needed")
     df = spark.createDataFrame(rows, "step_no int, step string, rows_before long, rows_after long")
     dropped = F.col("rows_before") - F.col("rows_after")
     return df.select("step_no", "step", "rows_before", "rows_after", dropped.alias("dropped"),

@@ -204,45 +204,68 @@ def _extend_dimension(dim: DataFrame, rows: DataFrame, id_col: str, value_cols)
     return existing.unionByName(new)
 
 
-def merge_batches(fact: DataFrame, loc: DataFrame, typ: DataFrame, src: DataFrame, rows: DataFrame, keep=None):
-    """Apply several ordered batches to the warehouse at once, as if one after another.
+def row_per_batch(rows: DataFrame) -> DataFrame:
+    """The row with the highest row_id of each url in each batch."""
+    w = Window.partitionBy("batch_id", "url").orderBy(F.desc("row_id"))
+    return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
-    ``rows`` are load-ready clean rows with ``batch_id`` (ordering the
-    batches), ``batch_ts`` and a non-null ``url``.  Within a batch the highest
-    row_id wins per url.  A url's price and surface come from the last batch
-    holding it, with ``updated_at`` that batch's time; a new url's other
-    columns come from its first batch, which also sets ``created_at``.  New
-    dimension values and new fact ids are numbered in batch order, exactly
-    as sequential loads would number them.  ``keep(name, dim)`` may store
-    each extended dimension and return it read back, so that keys are looked
-    up in the stored table.  Returns (facts, loc, typ, src).
+
+def extend_dimensions(loc: DataFrame, typ: DataFrame, src: DataFrame, rows: DataFrame, keep=None):
+    """The three dimensions with the values that ``rows`` add, numbered in batch order.
+
+    ``keep(name, dim)`` may store each extended dimension and return it read back.
     """
     keep = keep or (lambda name, dim: dim)
-    w = Window.partitionBy("batch_id", "url").orderBy(F.desc("row_id"))
-    per = rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
     src2 = keep("dim_source", _extend_dimension(src.select("id_source", "site_source"),
-                                                per.select("batch_id", F.col("source").alias("site_source")),
+                                                rows.select("batch_id", F.col("source").alias("site_source")),
                                                 "id_source", ["site_source"]))
-    typ2 = keep("dim_type_bien", _extend_dimension(typ.select("id_type", "type_bien"), per, "id_type", ["type_bien"]))
-    loc2 = keep("dim_localisation", _extend_dimension(loc.select("id_loc", "ville", "quartier"), per, "id_loc",
+    typ2 = keep("dim_type_bien", _extend_dimension(typ.select("id_type", "type_bien"), rows, "id_type", ["type_bien"]))
+    loc2 = keep("dim_localisation", _extend_dimension(loc.select("id_loc", "ville", "quartier"), rows, "id_loc",
                                                       ["ville", "quartier"]))
+    return loc2, typ2, src2
+
+
+def number_new_urls(rows: DataFrame, known_urls: DataFrame, start: int) -> DataFrame:
+    """(url, id) of the urls that aren't known yet, numbered by the row that brought them in."""
+    first = rows.groupBy("url").agg(F.min_by(F.struct("batch_id", "row_id"), "batch_id").alias("f")).select("url", "f.*")
+    new = first.join(known_urls.select("url"), "url", "left_anti")
+    return dense_ids(new, ["batch_id", "row_id", "url"], start, "id").select("url", "id")
+
+
+def facts_after(fact: DataFrame, loc: DataFrame, typ: DataFrame, src: DataFrame, rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The fact table once all batches of ``rows`` (one row per batch and url) are loaded in their order.
+
+    A url's price and surface come from the last batch holding it, with
+    ``updated_at`` that batch's time; a new url's other columns come from its
+    first batch, which also sets ``created_at``.  ``ids`` holds the ids of
+    the new urls.
+    """
     cols = ["row_id", "batch_id", "batch_ts", "id_annonce", "titre", "nb_chambres", "nb_salles_bain", "etage",
             *FLAGS, "description", "date_scraping", "source", "type_bien", "ville", "quartier"]
-    by_url = per.groupBy("url").agg(
+    by_url = rows.groupBy("url").agg(
         F.min_by(F.struct(*cols), "batch_id").alias("f"),
         F.max_by(F.struct(nan_to_null(F.col("prix")).alias("prix"), "surface_m2", "batch_ts"), "batch_id").alias("l"))
     ts_last = F.col("l.batch_ts").cast("timestamp_ntz")
     f = fact.select(*FACT_COLUMNS).withColumn("prix", nan_to_null(F.col("prix")))
     known = f.join(by_url.select("url", "l", F.lit(True).alias("_hit")), "url", "left")
-    kept = known.select(*[
-        F.when(F.col("_hit"), F.col("l.prix")).otherwise(F.col("prix")).alias("prix") if c == "prix"
-        else F.when(F.col("_hit"), F.col("l.surface_m2")).otherwise(F.col("surface_m2")).alias("surface_m2") if c == "surface_m2"
-        else F.when(F.col("_hit"), ts_last).otherwise(F.col("updated_at")).alias("updated_at") if c == "updated_at"
-        else F.col(c) for c in FACT_COLUMNS])
-    new = by_url.join(f.select("url"), "url", "left_anti").select("url", "f.*", F.col("l.prix").alias("prix"),
-                                                                   F.col("l.surface_m2").alias("surface_m2"),
-                                                                   ts_last.alias("updated_at"))
-    new = resolve_keys(new, loc2, typ2, src2.select("id_source", "site_source"))
-    new = dense_ids(new, ["batch_id", "row_id", "url"], scalar(f, F.max("id"), 0), "id")
-    inserted = new.withColumn("created_at", F.col("batch_ts").cast("timestamp_ntz")).select(*FACT_COLUMNS)
-    return kept.unionByName(inserted), loc2, typ2, src2
+    newest = {"prix": F.col("l.prix"), "surface_m2": F.col("l.surface_m2"), "updated_at": ts_last}
+    kept = known.select(*[F.when(F.col("_hit"), newest[c]).otherwise(F.col(c)).alias(c) if c in newest else F.col(c)
+                          for c in FACT_COLUMNS])
+    new = by_url.join(ids, "url").select("url", "id", "f.*", *[v.alias(c) for c, v in newest.items()])
+    inserted = (resolve_keys(new, loc, typ, src.select("id_source", "site_source"))
+                .withColumn("created_at", F.col("batch_ts").cast("timestamp_ntz")).select(*FACT_COLUMNS))
+    return kept.unionByName(inserted)
+
+
+def merge_batches(fact: DataFrame, loc: DataFrame, typ: DataFrame, src: DataFrame, rows: DataFrame):
+    """Apply several ordered batches to the warehouse at once, as if one after another.
+
+    ``rows`` are load-ready clean rows with ``batch_id`` (ordering the
+    batches), ``batch_ts`` and a non-null ``url``.  New dimension values and
+    new fact ids are numbered in batch order, exactly as sequential loads
+    would number them.  Returns (facts, loc, typ, src).
+    """
+    per = row_per_batch(rows)
+    loc2, typ2, src2 = extend_dimensions(loc, typ, src, per)
+    ids = number_new_urls(per, fact, scalar(fact, F.max("id"), 0))
+    return facts_after(fact, loc2, typ2, src2, per, ids), loc2, typ2, src2
