@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from darna.functions import text as X
+from darna.functions.numeric import round_half_even
 from darna.operators import features as FE
 from darna.operators import profile as PR
 from darna.operators.evaluate import equal_width_histogram
@@ -70,6 +71,17 @@ def remove_iqr_outliers_job(spark: SparkSession, base: str) -> DataFrame:
     return kept.select("row_id")
 
 
+def training_missing_values_job(spark: SparkSession, base: str) -> DataFrame:
+    """Missing values per column of the training rows, before imputation fills them."""
+    columns = ["prix", "surface_m2", *FLAGS, "prix_m2", "score_equipements", *FE.COUNT_COLUMNS.values(), *FE.CATEGORIES]
+    counts = _ranged(spark, base).agg(F.count(F.lit(1)).alias("n_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+    long = counts.select("n_rows", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("n_missing")) for c in columns])).alias("c"))
+    share = F.when(F.col("n_rows") > 0, round_half_even(F.col("c.n_missing") * 100.0 / F.col("n_rows"), 1))
+    return (long.select("c.column_name", "n_rows", "c.n_missing", share.alias("pct_missing"))
+            .orderBy(F.desc("n_missing"), "column_name"))
+
+
 def filter_training_price_job(spark: SparkSession, base: str) -> DataFrame:
     return _ranged(spark, base).select("row_id", "prix")
 

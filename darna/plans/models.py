@@ -22,18 +22,18 @@ from darna.sources.tables import read_table
 RUN_TS = dt.datetime(2024, 7, 15)
 
 
-def prepared_splits(clean_rows: DataFrame):
-    """Prepared matrix with assembled features, written once so every fit pass reads the table.
+def prepared_splits(clean_rows: DataFrame, features=FE.FEATURES):
+    """Prepared matrix with assembled ``features``, written once so every fit pass reads the table.
 
     Returns the fitted preparation and the train and test rows.
     """
     prep = FE.prepare_features(clean_rows)
-    m = materialize(MD.assemble(prep.matrix), "matrix")
+    m = materialize(MD.assemble(prep.matrix, features), "matrix")
     return prep, m.where(F.col("split") == "train"), m.where(F.col("split") == "test")
 
 
-def _prepared(spark: SparkSession, base: str):
-    return prepared_splits(clean(spark, base))
+def _prepared(spark: SparkSession, base: str, features=FE.FEATURES):
+    return prepared_splits(clean(spark, base), features)
 
 
 def _fit_and_evaluate(spark, base, names):
@@ -105,8 +105,8 @@ def fit_all(spark: SparkSession, names, train: DataFrame) -> dict:
     return dict(zip(names, fitted))
 
 
-def _compare(spark, base, names=tuple(MD.MODEL_FACTORIES)):
-    prep, train, test = _prepared(spark, base)
+def _compare(spark, base, names=tuple(MD.MODEL_FACTORIES), features=FE.FEATURES):
+    prep, train, test = _prepared(spark, base, features)
     models = fit_all(spark, names, train)
     metrics = MD.evaluate(models, train, test)
     return prep, train, test, models, metrics
@@ -130,8 +130,11 @@ def model_comparison_job(spark: SparkSession, base: str) -> DataFrame:
     return EV.model_leaderboard(metrics.withColumn("run_id", F.lit("run")))
 
 
-def prepare_new_listings(df: DataFrame, prep) -> DataFrame:
-    """Encode and scale listings with fitted statistics; unseen categories get code -1."""
+def prepare_new_listings(df: DataFrame, prep, features=FE.FEATURES_NO_LEAK) -> DataFrame:
+    """Encode and scale listings with fitted statistics; unseen categories get code -1.
+
+    By default the features hold nothing that follows from a listing's price.
+    """
     rows = FE.title_case_categories(df)
     for f in FLAGS:
         rows = rows.withColumn(f, F.coalesce(F.col(f).try_cast("int"), F.lit(0)))
@@ -139,12 +142,12 @@ def prepare_new_listings(df: DataFrame, prep) -> DataFrame:
     rows = FE.impute_median(rows, prep["medians"])
     rows = FE.impute_mode(rows, prep["modes"])
     rows = FE.label_encode(rows, prep["vocabulary"], unseen_code=-1)
-    return MD.assemble(FE.standard_scale(rows, prep["scaler"]))
+    return MD.assemble(FE.standard_scale(rows, prep["scaler"]), features)
 
 
 def score_listings_job(spark: SparkSession, base: str) -> DataFrame:
-    """Every clean listing scored by the best model with the saved statistics."""
-    prep, _, _, models, metrics = _compare(spark, base)
+    """Every clean listing, priced or not, scored by the best model that doesn't see prices."""
+    prep, _, _, models, metrics = _compare(spark, base, features=FE.FEATURES_NO_LEAK)
     best = _best(metrics, list(models))
     path = run_dir(spark, "model-state")
     MD.save_state(spark, path, {best: models[best]}, prep)
@@ -154,6 +157,30 @@ def score_listings_job(spark: SparkSession, base: str) -> DataFrame:
     return scored.select("row_id", "url", F.lit(best).alias("modele"), F.col("prediction").alias("prix_predit"))
 
 
+def value_listings(listings: DataFrame, folds: int = 2, trees: int = 40, depth: int = 10) -> DataFrame:
+    """A market price for every clean listing, learnt from other listings only, and how far its own price is off.
+
+    Urls are dealt into ``folds``; the listings of one are estimated by a
+    forest, and with statistics, that come from the others alone.
+    """
+    fold = MD.fold_column(F.coalesce("url", F.col("row_id").cast("string")), folds)
+    dealt = materialize(listings.withColumn("_fold", fold), "valued-listings")
+    out = None
+    for n in range(folds):
+        prep, train, test = prepared_splits(dealt.where(F.col("_fold") != n), FE.FEATURES_NO_LEAK)
+        model = MD.forest(num_trees=trees, max_depth=depth).fit(train.unionByName(test))
+        state = {"medians": prep.medians, "modes": prep.modes, "vocabulary": prep.vocabulary, "scaler": prep.scaler}
+        asked = dealt.where(F.col("_fold") == n).withColumn("_asked", F.col("prix"))
+        part = model.transform(prepare_new_listings(asked, state)).select(
+            "row_id", "url", F.col("_asked").alias("prix"), F.col("prediction").alias("prix_estime"))
+        out = part if out is None else out.unionByName(part)
+    return out.withColumn("ecart_pct", 100 * (F.col("prix") - F.col("prix_estime")) / F.col("prix_estime"))
+
+
+def value_listings_job(spark: SparkSession, base: str) -> DataFrame:
+    return value_listings(clean(spark, base))
+
+
 def save_and_reload_model_job(spark: SparkSession, base: str) -> DataFrame:
     """The forest's test predictions before saving and after reloading its state."""
     prep, train, test = _prepared(spark, base)
@@ -184,8 +211,9 @@ def train_price_model_job(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "training-run")
     log = EV.training_log(scored).withColumn("mode_entrainement", F.lit("COMPLET"))
     append_once(log, f"{out}/model_metrics")
-    sample = EV.prediction_sample(scored.withColumn("ville", F.col("ville_enc").cast("string"))
-                                  .withColumn("type_bien", F.col("type_bien_enc").cast("string")))
+    # The matrix holds scaled surfaces and category codes; the log takes the listings' own values.
+    own = clean(spark, base).select("row_id", "surface_m2", "ville", "type_bien")
+    sample = EV.prediction_sample(scored.drop("surface_m2", "ville", "type_bien").join(own, "row_id"))
     append_once(sample, f"{out}/predictions")
     MD.save_state(spark, f"{out}/state", {"RandomForest": model}, prep)
     ep = epochs.select(F.lit(run_id).alias("run_id"), F.lit("RandomForest").alias("modele"),
