@@ -157,7 +157,7 @@ def score_listings_job(spark: SparkSession, base: str) -> DataFrame:
     return scored.select("row_id", "url", F.lit(best).alias("modele"), F.col("prediction").alias("prix_predit"))
 
 
-def value_listings(listings: DataFrame, folds: int = 2, trees: int = 40, depth: int = 10) -> DataFrame:
+def value_listings(listings: DataFrame, folds: int = 2, trees: int = 20, depth: int = 7) -> DataFrame:
     """A market price for every clean listing, learnt from other listings only, and how far its own price is off.
 
     Urls are dealt into ``folds``; the listings of one are estimated by a

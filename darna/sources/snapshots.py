@@ -129,23 +129,25 @@ def read_landed_csv(spark: SparkSession, paths, quarantine: str | None = None):
     """Read landed CSV batches by header name into the typed raw schema.
 
     Each path is one source's file set; its header names the columns, so the
-    two sources' different orders bind correctly.  Every field is read as
-    text, a leading byte-order mark is dropped from the first header name,
-    and values are then converted with ``try_cast``.  A record whose typed
-    fields do not parse, or that the CSV reader could not split, is written
-    to ``quarantine`` and left out.  Returns (rows, quarantined rows).
+    sources' different orders bind correctly.  Every field is read as text, a
+    leading byte-order mark is dropped from the first header name, and values
+    are then converted with ``try_cast``.  A record with too few or too many
+    fields, or with a value that its column can't hold, is left out.  Such
+    records keep their text, go to ``quarantine`` if it is given, and carry
+    the whole line as ``record`` when its fields don't match the header.
+    Returns (rows, quarantined records).
     """
-    parts = []
+    text = None
     for path in ([paths] if isinstance(paths, str) else paths):
-        df = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-              .option("encoding", "UTF-8").option("mode", "PERMISSIVE")
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
-        df = df.toDF(*[c.lstrip("\ufeff") for c in df.columns])
-        parts.append(df.select(*[F.col(c) for c in df.columns if c != "batch"]))
-    text = parts[0]
-    for p in parts[1:]:
-        text = text.unionByName(p, allowMissingColumns=True)
-    bad = F.lit(False)
+        # The parser only compares a record's length with the header's when it reads all columns.
+        reader = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+                  .option("encoding", "UTF-8").option("mode", "PERMISSIVE").option("columnPruning", False)
+                  .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+        names = [c.lstrip("\ufeff") for c in reader.csv(path).columns if c != "batch"]
+        schema = ", ".join(f"`{c}` string" for c in [*names, "record"])
+        part = reader.schema(schema).option("columnNameOfCorruptRecord", "record").csv(path).select(*names, "record")
+        text = part if text is None else text.unionByName(part, allowMissingColumns=True)
+    bad = F.col("record").isNotNull()
     casts = []
     for name, dtype in RAW_FIELDS:
         if name == "landed_at":
@@ -160,9 +162,8 @@ def read_landed_csv(spark: SparkSession, paths, quarantine: str | None = None):
             typed = src.try_cast(dtype)
             bad = bad | (src.isNotNull() & typed.isNull())
             casts.append(typed.alias(name))
-    tagged = text.select(*casts, bad.alias("_bad"))
-    good = tagged.where(~F.col("_bad")).drop("_bad")
-    rejected = tagged.where(F.col("_bad")).drop("_bad")
+    tagged = text.withColumn("_bad", bad)
+    rejected = tagged.where("_bad").drop("_bad")
     if quarantine:
         rejected.write.mode("overwrite").parquet(quarantine)
-    return good, rejected
+    return tagged.where("not _bad").select(*casts), rejected
