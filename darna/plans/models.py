@@ -161,14 +161,17 @@ def value_listings(listings: DataFrame, folds: int = 2, trees: int = 20, depth:
     """A market price for every clean listing, learnt from other listings only, and how far its own price is off.
 
     Urls are dealt into ``folds``; the listings of one are estimated by a
-    forest, and with statistics, that come from the others alone.
+    forest, and with statistics, that come from the others alone.  Rows are
+    put in a fixed order for the forest, whose samples depend on it.
     """
+    parts = listings.sparkSession.sparkContext.defaultParallelism
     fold = MD.fold_column(F.coalesce("url", F.col("row_id").cast("string")), folds)
     dealt = materialize(listings.withColumn("_fold", fold), "valued-listings")
     out = None
     for n in range(folds):
         prep, train, test = prepared_splits(dealt.where(F.col("_fold") != n), FE.FEATURES_NO_LEAK)
-        model = MD.forest(num_trees=trees, max_depth=depth).fit(train.unionByName(test))
+        model = MD.forest(num_trees=trees, max_depth=depth).fit(
+            train.unionByName(test).repartition(parts, "row_id").sortWithinPartitions("row_id", "url"))
         state = {"medians": prep.medians, "modes": prep.modes, "vocabulary": prep.vocabulary, "scaler": prep.scaler}
         asked = dealt.where(F.col("_fold") == n).withColumn("_asked", F.col("prix"))
         part = model.transform(prepare_new_listings(asked, state)).select(

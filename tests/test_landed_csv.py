@@ -5,8 +5,10 @@ from darna.sources.snapshots import read_landed_csv
 
 def test_malformed_records_are_quarantined(spark, tmp_path):
     lines = ["\ufeffrow_id,source,titre,prix", '1,Avito,"a ""b"",\nc",100.5', "2,Avito", "3,Avito,t,5,6,7", "4,Avito,t,cheap", "5,Avito,,"]
-    (tmp_path / "landed.csv").write_text("\n".join(lines) + "\n", encoding="utf-8")
-    good, rejected = read_landed_csv(spark, str(tmp_path / "landed.csv"), quarantine=str(tmp_path / "bad"))
+    folder = tmp_path / "landed" / "batch=20240301_100000"
+    folder.mkdir(parents=True)
+    (folder / "part.csv").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    good, rejected = read_landed_csv(spark, str(tmp_path / "landed"), quarantine=str(tmp_path / "bad"))
     assert sorted((r.row_id, r.titre, r.prix) for r in good.collect()) == [(1, 'a "b",\nc', 100.5), (5, None, None)]
     assert {r.row_id: r.record for r in spark.read.parquet(str(tmp_path / "bad")).collect()} == {
         "2": "2,Avito", "3": "3,Avito,t,5,6,7", "4": None}
