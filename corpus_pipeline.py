@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from darna.llm import bpe, decontamination, near_duplicates, secrets, toxicity
+from darna.llm.shingles import bound_batches
 from darna.session import materialize
 
 TOXIC_FROM = 0.7
@@ -20,12 +21,14 @@ NEAR_PERCENT = 80
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that a model of the labelled ones finds toxic."""
+    bound_batches(spark)
     model = toxicity.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.where(toxicity.score(F.col("text"), model) < TOXIC_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates; of several rows with its doc_id, one."""
+    bound_batches(spark)
     found = near_duplicates.near_duplicate_groups(docs.select("doc_id", "text"), NEAR_PERCENT)
     kept = found.where("kept and doc_id is not null").select("doc_id").distinct()
     first = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
@@ -34,18 +37,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that repeat passages of the evaluation items."""
+    bound_batches(spark)
     found = decontamination.find_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), name="_leak")
     return found.where("_leak.n_hit = 0").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials in the texts by a mark."""
+    bound_batches(spark)
     clean = docs.withColumn("text", secrets.redact(F.col("text"), secrets.train(docs)))
     return clean.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, packed, with their number and the text that they decode to."""
+    bound_batches(spark)
     path = bpe.tokenizer_file("word_bpe_49k.json")
     tokens = docs.select("doc_id", "source", "lang", bpe.encode(F.col("text"), path).alias("ids"))
     return tokens.withColumns({"n_tokens": (F.octet_length("ids") / 4).cast("long"), "decoded": bpe.decode(F.col("ids"), path)})

@@ -142,7 +142,10 @@ class Encoder:
 
     def __init__(self, path: str, remember: int = 100_000):
         self.table, self.remember = MergeTable(path), remember
-        self.rules = Tokenizer.from_file(path)
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        # Only the file's rules for normalising and splitting are used, so its vocabulary needn't be held twice.
+        self.rules = Tokenizer.from_str(json.dumps(spec | {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": [], "post_processor": None}))
         self.known: dict[str, bytes] = {}  # pieces between blanks
         self.words: dict[str, bytes] = {}
         self.special = re.compile("(" + "|".join(map(re.escape, self.table.special)) + ")")
@@ -168,7 +171,7 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         """All ids of a text as little-endian unsigned 32-bit integers."""
-        known, pieces = self.known, text.split(" ")
+        known, pieces = self.known, text.replace("\n", " ").split(" ")
         for piece in set(pieces).difference(known):
             known[piece] = self._ids(piece)
         out = b"".join(map(known.__getitem__, pieces))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from darna.llm import bpe, decontamination, fingerprints, language, near_duplicates, repeated_text, secrets, token_files, toxicity, url_filter
+from darna.llm.shingles import bound_batches
 from darna.session import run_dir
 
 END_OF_TEXT = 2
@@ -22,6 +23,7 @@ URL_RULES = (("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.exam
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{base}/{name}.parquet")
 
 
