@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from darna.functions.numeric import round_half_even
-from darna.operators.common import broadcast_if_small
+from darna.session import materialize
 
 
 
@@ -94,13 +94,15 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int, keys=()) -> Data
     vals = df.where(v.isNotNull() & ~F.isnan(v)).select(*keys, v.alias("_v"))
     bounds = (vals.groupBy(*keys).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
               .where(F.col("_lo").isNotNull()))
+    # Written once, so that Spark knows how small it is and needn't shuffle the values.
+    bounds = materialize(bounds, "value-bounds")
     bounds = bounds.withColumn("_nb", F.when(F.col("_hi") > F.col("_lo"), F.lit(bins)).otherwise(F.lit(1)))
     width = (F.col("_hi") - F.col("_lo")) / F.col("_nb")
 
     def edge(b):
         return F.when(b >= F.col("_nb"), F.col("_hi")).otherwise(F.col("_lo") + b * width)
 
-    joined = vals.join(broadcast_if_small(bounds), keys)
+    joined = vals.join(bounds, keys)
     guess = F.when(F.col("_nb") == 1, F.lit(1)).otherwise(
         F.least(F.greatest(F.floor((F.col("_v") - F.col("_lo")) / width).cast("int") + 1, F.lit(1)), F.col("_nb")))
     joined = joined.withColumn("_g", guess)

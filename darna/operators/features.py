@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from darna.functions import text as X
 from darna.functions.numeric import quantile, round_half_even
 from darna.operators.cleaning import amenity_score_expr, price_per_m2_expr
-from darna.operators.common import broadcast_if_small
 from darna.operators.evaluate import seeded_hash
 from darna.session import materialize
 from darna.schema import FLAGS
@@ -159,10 +158,9 @@ def fit_vocabulary(df: DataFrame, cols=CATEGORIES) -> DataFrame:
 
 
 def label_encode(df: DataFrame, vocab: DataFrame, cols=CATEGORIES, unseen_code: int | None = None) -> DataFrame:
-    """Replace each category by ``<col>_enc`` from the vocabulary (broadcast lookup)."""
+    """Replace each category by ``<col>_enc`` from the vocabulary."""
     for c in cols:
-        v = broadcast_if_small(vocab.where(F.col("column_name") == c)
-                               .select(F.col("value").alias(c), F.col("code").alias(f"{c}_enc")))
+        v = vocab.where(F.col("column_name") == c).select(F.col("value").alias(c), F.col("code").alias(f"{c}_enc"))
         df = df.join(v, c, "left")
         if unseen_code is not None:
             df = df.withColumn(f"{c}_enc", F.coalesce(F.col(f"{c}_enc"), F.lit(unseen_code)))
@@ -172,8 +170,7 @@ def label_encode(df: DataFrame, vocab: DataFrame, cols=CATEGORIES, unseen_code:
 def label_decode(df: DataFrame, vocab: DataFrame, cols=("ville", "type_bien")) -> DataFrame:
     """Codes back to their category values."""
     for c in cols:
-        v = broadcast_if_small(vocab.where(F.col("column_name") == c)
-                               .select(F.col("code").alias(f"{c}_enc"), F.col("value").alias(c)))
+        v = vocab.where(F.col("column_name") == c).select(F.col("code").alias(f"{c}_enc"), F.col("value").alias(c))
         df = df.join(v, f"{c}_enc", "left")
     return df
 
@@ -245,7 +242,7 @@ def prepare_features(clean: DataFrame, min_rows: int = MIN_ROWS, exact: bool = T
     imputed = impute_median(ranged, medians)
     modes = fit_modes(imputed)
     imputed = impute_mode(imputed, modes)
-    vocab = fit_vocabulary(imputed)
+    vocab = materialize(fit_vocabulary(imputed), "vocabulary")
     encoded = label_encode(imputed, vocab)
     scaler = fit_scaler(encoded)
     scaled = standard_scale(encoded, scaler)

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from darna.functions.numeric import pearson, quantile, round_half_even, sample_skewness
-from darna.operators.common import broadcast_if_small, scalar
+from darna.operators.common import scalar
 from darna.operators.evaluate import equal_width_histogram
 from darna.schema import CLEAN_COLUMNS, FLAGS
+from darna.session import materialize
 
 
 # Numeric columns of the clean snapshot described column by column.
@@ -123,7 +124,8 @@ def box_stats(df: DataFrame, value: str = "prix", by: str = "source", exact: boo
     q = vals.groupBy(by).agg(quantile(v, 0.25, exact).alias("q1"), quantile(v, 0.5, exact).alias("median"),
                              quantile(v, 0.75, exact).alias("q3"))
     q = q.withColumn("iqr", F.col("q3") - F.col("q1")).withColumnRenamed(by, "_g")
-    keyed = vals.join(broadcast_if_small(q), vals[by].eqNullSafe(q["_g"]))
+    q = materialize(q, "quartiles")
+    keyed = vals.join(q, vals[by].eqNullSafe(q["_g"]))
     lo_f = F.col("q1") - 1.5 * F.col("iqr")
     hi_f = F.col("q3") + 1.5 * F.col("iqr")
     return keyed.groupBy(by).agg(

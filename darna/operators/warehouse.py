@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from darna.functions.numeric import nan_to_null, round_half_up, safe_ratio
 from darna.operators.cleaning import amenity_score_expr
-from darna.operators.common import broadcast_if_small, dense_ids, scalar
+from darna.operators.common import dense_ids, scalar
 from darna.schema import FACT_COLUMNS, FLAGS, UNKNOWN
 
 
@@ -28,13 +28,13 @@ def annonces_view(fact: DataFrame, loc: DataFrame, typ: DataFrame, src: DataFram
     """Flat listing relation read by the market reports.
 
     Facts left-joined to their dimensions, with ``site_source`` named
-    ``source`` and a NaN price read as NULL.  Dimensions are broadcast after
-    a size check, so the fact table is never shuffled.
+    ``source`` and a NaN price read as NULL.  Spark knows the dimensions'
+    sizes and broadcasts small ones, so the fact table isn't shuffled.
     """
     f = fact.withColumn("prix", nan_to_null(F.col("prix")))
-    loc_d = broadcast_if_small(loc.select("id_loc", "ville", "quartier"))
-    typ_d = broadcast_if_small(typ.select("id_type", "type_bien"))
-    src_d = broadcast_if_small(src.select("id_source", F.col("site_source").alias("source")))
+    loc_d = loc.select("id_loc", "ville", "quartier")
+    typ_d = typ.select("id_type", "type_bien")
+    src_d = src.select("id_source", F.col("site_source").alias("source"))
     return (f.join(loc_d, "id_loc", "left")
             .join(typ_d, "id_type", "left")
             .join(src_d, "id_source", "left"))
@@ -73,7 +73,7 @@ def upsert_dimension(dim: DataFrame, values: DataFrame, id_col: str, value_col:
     new_vals = (values.select(F.col(value_col)).where(F.col(value_col).isNotNull()).distinct()
                 .join(existing.select(value_col), value_col, "left_anti"))
     start = scalar(existing, F.max(id_col), 0)
-    new_rows = new_vals.withColumn(id_col, (F.lit(start) + F.row_number().over(Window.orderBy(value_col))).cast("long"))
+    new_rows = dense_ids(new_vals, [value_col], start, id_col)
     return (existing.withColumn("is_new", F.lit(False))
             .unionByName(new_rows.withColumn("is_new", F.lit(True))))
 
@@ -85,8 +85,7 @@ def upsert_location(dim: DataFrame, batch: DataFrame) -> DataFrame:
     cond = (pairs["ville"].eqNullSafe(existing["ville"])) & (pairs["quartier"].eqNullSafe(existing["quartier"]))
     new_pairs = pairs.join(existing, cond, "left_anti")
     start = scalar(existing, F.max("id_loc"), 0)
-    w = Window.orderBy(F.asc_nulls_first("ville"), F.asc_nulls_first("quartier"))
-    new_rows = new_pairs.withColumn("id_loc", (F.lit(start) + F.row_number().over(w)).cast("long"))
+    new_rows = dense_ids(new_pairs, ["ville", "quartier"], start, "id_loc")
     return (existing.withColumn("is_new", F.lit(False))
             .unionByName(new_rows.withColumn("is_new", F.lit(True))))
 
@@ -99,9 +98,9 @@ def resolve_keys(batch: DataFrame, loc: DataFrame, typ: DataFrame, src: DataFram
     dropped or repeated.
     """
     b = batch if "quartier" in batch.columns else batch.withColumn("quartier", F.lit(UNKNOWN))
-    src_d = broadcast_if_small(_unique_dim(src.withColumnRenamed("site_source", "source"), "id_source", ["source"]))
-    typ_d = broadcast_if_small(_unique_dim(typ, "id_type", ["type_bien"]))
-    loc_d = broadcast_if_small(_unique_dim(loc, "id_loc", ["ville", "quartier"]))
+    src_d = _unique_dim(src.withColumnRenamed("site_source", "source"), "id_source", ["source"])
+    typ_d = _unique_dim(typ, "id_type", ["type_bien"])
+    loc_d = _unique_dim(loc, "id_loc", ["ville", "quartier"])
     return (b.join(src_d, "source", "left")
             .join(typ_d, "type_bien", "left")
             .join(loc_d, ["ville", "quartier"], "left"))
@@ -162,7 +161,7 @@ def check_constraints(fact: DataFrame, loc: DataFrame, typ: DataFrame, src: Data
     dup_urls = fact.where(F.col("url").isNotNull()).groupBy("url").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     out.append(rows(fact.join(dup_urls.select("url"), "url", "left_semi"), "fact_annonces", "url_unique", "id"))
     for fk, dim, rule in (("id_loc", loc, "fk_loc"), ("id_type", typ, "fk_type"), ("id_source", src, "fk_source")):
-        ids = broadcast_if_small(dim.select(F.col(fk)).where(F.col(fk).isNotNull()).distinct())
+        ids = dim.select(F.col(fk)).where(F.col(fk).isNotNull()).distinct()
         out.append(rows(fact.where(F.col(fk).isNotNull()).join(ids, fk, "left_anti"), "fact_annonces", rule, "id"))
     for c, limit in (("id_annonce", 100), ("nb_chambres", 20), ("nb_salles_bain", 20), ("etage", 50)):
         out.append(rows(fact.where(F.char_length(c) > limit), "fact_annonces", f"len_{c}", "id"))
@@ -199,8 +198,7 @@ def _extend_dimension(dim: DataFrame, rows: DataFrame, id_col: str, value_cols)
         cond = part if cond is None else cond & part
     new = firsts.where(F.col(value_cols[0]).isNotNull()).join(existing, cond, "left_anti")
     start = scalar(existing, F.max(id_col), 0)
-    w = Window.orderBy("_fb", *[F.asc_nulls_first(c) for c in value_cols])
-    new = new.withColumn(id_col, (F.lit(start) + F.row_number().over(w)).cast("long")).drop("_fb")
+    new = dense_ids(new, ["_fb", *value_cols], start, id_col).drop("_fb")
     return existing.unionByName(new)
 
 

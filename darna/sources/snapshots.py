@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from darna.operators.common import broadcast_if_small
 from darna.schema import FLAGS, LISTING_COLUMNS, RAW_FIELDS
+from darna.session import materialize
 
 # Landed cycles are stamped yyyyMMdd_HHmmss; the stamp sorts as time.
 BATCH_FORMAT = "yyyyMMdd_HHmmss"
@@ -32,9 +33,9 @@ def latest_snapshot(raw: DataFrame, group_col: str = "source") -> DataFrame:
     null-safe key, so Parquet partition pruning applies when the table is
     partitioned by source and batch.
     """
-    newest = raw.groupBy(group_col).agg(F.max("batch_id").alias("_newest"))
+    newest = materialize(raw.groupBy(group_col).agg(F.max("batch_id").alias("_newest")), "newest-batches")
     cond = raw[group_col].eqNullSafe(newest[group_col]) & (raw["batch_id"] == newest["_newest"])
-    return raw.join(broadcast_if_small(newest), cond, "left_semi")
+    return raw.join(newest, cond, "left_semi")
 
 
 def write_raw_batch(df: DataFrame, path: str, batch_id: str) -> int:
@@ -108,21 +109,25 @@ CSV_ORDER = {
 }
 
 
-def write_landed_csv(raw: DataFrame, path: str) -> None:
+def write_landed_csv(raw: DataFrame, path: str) -> list[str]:
     """Write raw rows as landed CSV: UTF-8 with a byte-order mark and a header.
 
     One folder per source (``source=<name>``), inside it one file set per
-    landed cycle (``batch=<id>``), with each source's own column order.
-    The byte-order mark is written as the first character of the header.
+    landed cycle (``batch=<id>``), with each source's own column order;
+    sources without one of their own take the first.  The byte-order mark is
+    written as the first character of the header.  Returns the folders.
     """
-    for source, order in CSV_ORDER.items():
-        cols = ["row_id", "batch_id", "landed_at", *order]
-        rows = raw.where(F.col("source") == source).select(*cols)
+    folders = []
+    for (source,) in raw.select("source").distinct().collect():  # one for each scraped site
+        cols = ["row_id", "batch_id", "landed_at", *CSV_ORDER.get(source, CSV_ORDER["Avito"])]
+        rows = raw.where(F.col("source").eqNullSafe(source)).select(*cols)
+        folders.append(f"{path}/source={quote(source or '', safe='')}")
         rows = rows.withColumn("batch", F.col("batch_id")).withColumnRenamed("row_id", "\ufeffrow_id")
         (rows.repartition("batch").write.mode("overwrite").partitionBy("batch")
          .option("header", True).option("encoding", "UTF-8").option("escape", '"')
          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-         .csv(f"{path}/source={source}"))
+         .csv(folders[-1]))
+    return folders
 
 
 def read_landed_csv(spark: SparkSession, paths, quarantine: str | None = None):
