@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from darna.llm import bpe, decontamination, fingerprints, language, near_duplicates, repeated_text, secrets, token_files, toxicity, url_filter
+from darna.llm import bpe, decontamination, fingerprints, language, language_model, near_duplicates, repeated_text, secrets, token_files, toxicity, url_filter
 from darna.llm.shingles import bound_batches
 from darna.session import run_dir
 
@@ -119,3 +119,12 @@ def page_languages(spark: SparkSession, base: str) -> DataFrame:
     """The language of every stored page, learnt from the documents' languages."""
     pages = _table(spark, base, "pages").select("page_id", "url", "html")
     return language.identify(pages, _table(spark, base, "documents")).drop("url", "html")
+
+
+def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Score every document with a model that learnt from nine tenths of them."""
+    docs = _table(spark, base, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.encode(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "UTF-8")) % 10 == 0
+    model = language_model.train(docs.where(~held_out))
+    return language_model.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
