@@ -262,3 +262,23 @@ def decode(ids: Column, path: str) -> Column:
         return in_slices(lambda part: pa.array([decoder.decode(p.as_py()) for p in part], pa.string()), packed)
 
     return bpe_decode(F.coalesce(ids, F.lit(b"")))
+
+
+def round_trip(text: Column, path: str) -> Column:
+    """Token ids of a text, packed as by ``encode``, and the text that they decode to: struct<ids, decoded>.
+
+    One Python worker does both, so an executor holds the vocabulary once for each core.
+    """
+    kind = pa.struct([("ids", pa.binary()), ("decoded", pa.string())])
+
+    @F.arrow_udf("struct<ids:binary, decoded:string>")
+    def bpe_round_trip(texts: pa.Array) -> pa.Array:
+        encoder, decoder = _tool("encoder", path), _tool("decoder", path)
+
+        def both(part: pa.Array) -> pa.Array:
+            ids = [encoder.encode(t.as_py()) for t in part]
+            return pa.array([{"ids": i, "decoded": decoder.decode(i)} for i in ids], kind)
+
+        return in_slices(both, texts)
+
+    return bpe_round_trip(F.coalesce(text, F.lit("")))

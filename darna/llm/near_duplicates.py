@@ -6,18 +6,21 @@ rank; it stops once no later rank can win a slot.  Documents that agree on a
 band of slots are candidates.  These are confirmed on their full sets, and the
 confirmed links are merged into groups.
 
-A bucket of candidates isn't expanded into pairs.  Its members are first
-compared with the bucket's least document, which joins most of them.  Members
-of buckets that still hold several groups are then compared across groups, in
-portions of bounded size.
+Candidates aren't expanded into pairs.  The least document of each bucket
+gathers a family, and every document is first compared with one such document
+that it resembles, which joins most copies.  Families that still hold several
+groups then meet in portions of bounded size: a task compares all full sets of
+a meeting at once, and returns no more links than it takes to join those that
+belong together.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from darna.llm.components import connected_components
 from darna.llm.shingles import in_portions, in_slices, mix, shingle_hashes
@@ -25,7 +28,7 @@ from darna.session import materialize, release
 
 SLOTS, BAND = 128, 5
 BANDS = SLOTS // BAND
-PORTION = 512
+PORTION, SHINGLES = 512, 1 << 21  # documents, and shingles, of a portion
 _FREE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 SKETCH = pa.struct([("n", pa.int64()), ("same", pa.binary()), ("slots", pa.binary()), ("bands", pa.list_(pa.int64()))])
@@ -82,24 +85,29 @@ def _texts(column: pa.Array) -> list[bytes]:
     return [t.as_py().encode() for t in column]
 
 
-def _alike(a: Column, b: Column, least: float) -> Column:
-    """Whether two signatures may belong to sets with a likeness of ``least``: six deviations leave no true pair out."""
-    bound = SLOTS * (least - 6 * (least * (1 - least) / SLOTS) ** 0.5)
+def _bound(least: float) -> float:
+    """Slots that two signatures share at least if their sets have a likeness of ``least``: six deviations leave no true pair out."""
+    return SLOTS * (least - 6 * (least * (1 - least) / SLOTS) ** 0.5)
 
-    @F.arrow_udf("boolean")
-    def alike(x: pa.Array, y: pa.Array) -> pa.Array:
-        one, other = (np.frombuffer(b"".join(v.as_py() for v in c), np.uint8).reshape(-1, SLOTS) for c in (x, y))
-        return pa.array((one == other).sum(1) >= bound)
 
-    return alike(a, b)
+@F.arrow_udf(IntegerType())
+def _agreement(x: pa.Array, y: pa.Array) -> pa.Array:
+    """Number of slots that two signatures share."""
+    one, other = (np.frombuffer(b"".join(v.as_py() for v in c), np.uint8).reshape(-1, SLOTS) for c in (x, y))
+    return pa.array((one == other).sum(1), pa.int32())
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (u, v) of documents whose full shingle sets are alike enough."""
+def _sets_of(wanted: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """The full shingle sets, packed, of the documents that ``wanted`` (id) names."""
     @F.arrow_udf("binary")
     def whole_set(text: pa.Array) -> pa.Array:
         return in_slices(lambda part: pa.array([s.tobytes() for s in shingle_sets(_texts(part), width)], pa.binary()), text)
 
+    return materialize(texts.join(wanted.distinct(), "id", "left_semi").select("id", whole_set("text").alias("set")), "shingle-sets")
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (u, v) of documents whose full shingle sets are alike enough."""
     @F.arrow_udf("boolean")
     def linked(x: pa.Array, y: pa.Array) -> pa.Array:
         out = []
@@ -109,57 +117,105 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> D
             out.append(100 * both >= percent * (len(a) + len(b) - both))
         return pa.array(out, pa.bool_())
 
-    wanted = pairs.select(F.explode(F.array("u", "v")).alias("id")).distinct()
-    sets = materialize(docs.join(wanted, "id", "left_semi").select("id", whole_set("text").alias("set")), "shingle-sets")
+    sets = _sets_of(pairs.select(F.explode(F.array("u", "v")).alias("id")), texts, width)
     one, other = (sets.select(F.col("id").alias(c), F.col("set").alias(f"set_{c}")) for c in "uv")
     links = materialize(pairs.join(one, "u").join(other, "v").where(linked("set_u", "set_v")).select("u", "v"), "confirmed")
     release(sets)
     return links
 
 
-def _across(members: DataFrame, least: float) -> DataFrame:
-    """Pairs (u, v) with similar signatures in the same bucket but in different groups.
+def joined(near: np.ndarray) -> np.ndarray:
+    """For each member, the first member that links lead to; ``near`` is their symmetric matrix."""
+    first = np.arange(len(near))
+    for start in range(len(near)):
+        if first[start] == start:
+            todo = [start]
+            while todo:
+                more = np.flatnonzero(near[todo].any(0) & (first > start))
+                first[more] = start
+                todo = more.tolist()
+    return first
+
+
+def common_elements(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
+    """How many elements every two sets share, as a matrix product over those that occur more than once."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, element, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times[element] > 1
+    owner, element = owner[shared], (np.cumsum(times > 1) - 1)[element[shared]]
+    order = np.argsort(element)
+    owner, element = owner[order], element[order]
+    out = np.zeros((len(sets), len(sets)), np.int64)
+    for start in range(0, int(element[-1]) + 1 if len(element) else 0, columns):
+        a, b = np.searchsorted(element, (start, start + columns))
+        holds = np.zeros((len(sets), columns), np.float32)
+        holds[owner[a:b], element[a:b] - start] = 1
+        out += (holds @ holds.T).astype(np.int64)
+    return out
+
+
+def _meetings(members: DataFrame, least: float) -> DataFrame:
+    """Who may be alike across groups: rows (meeting, id, group) of the members of ``members`` (family, id, n, slots, group).
 
-    Large buckets are split into portions, and every two portions meet in a
-    task of their own.
+    Families of one group don't meet.  Large ones are split into portions, and
+    every two portions meet on their own.  Members of a meeting whose
+    signatures link them, directly or through others, stay together.
     """
-    bound = SLOTS * (least - 6 * (least * (1 - least) / SLOTS) ** 0.5)
+    bound = _bound(least)
 
-    @F.arrow_udf("array<struct<u:bigint, v:bigint>>")
-    def similar(met: pa.Array) -> pa.Array:
+    @F.arrow_udf("array<struct<id:bigint, group:bigint, with:bigint>>")
+    def alike(met: pa.Array) -> pa.Array:
         out = []
         for item in met:
             rows = item.as_py()
             slots = np.frombuffer(b"".join(r["slots"] for r in rows), np.uint8).reshape(-1, SLOTS)
-            ids, groups = (np.array([r[c] for r in rows]) for c in ("id", "group"))
-            found = []
-            for n in range(len(rows) - 1):
-                other = np.flatnonzero(groups[n + 1:] != groups[n]) + n + 1
-                near = other[(slots[other] == slots[n]).sum(1) >= bound]
-                found += [{"u": int(ids[n]), "v": int(ids[m])} for m in near]
-            out.append(found)
+            groups = np.array([r["group"] for r in rows])
+            near = np.array([(slots == own).sum(1) >= bound for own in slots]) & (groups[:, None] != groups)
+            first = joined(near)
+            out.append([{"id": r["id"], "group": r["group"], "with": int(f)} for r, f, some in zip(rows, first, near.any(1)) if some])
+        return pa.array(out, pa.list_(pa.struct([("id", pa.int64()), ("group", pa.int64()), ("with", pa.int64())])))
+
+    parts = F.ceil(F.greatest(F.count(F.lit(1)) / PORTION, F.sum("n") / SHINGLES)).cast("int")
+    mixed = (members.groupBy("family").agg(parts.alias("parts"), F.min("group").alias("a"), F.max("group").alias("b"))
+             .where("a <> b").select("family", "parts"))
+    dealt = members.join(mixed, "family").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    met = (dealt.groupBy("family", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"))
+           .agg(F.collect_list(F.struct("id", "group", "slots")).alias("met")))
+    found = met.select("family", "a", "b", F.explode(alike("met")).alias("m"))
+    return found.select(F.struct("family", "a", "b", "m.with").alias("meeting"), "m.id", "m.group")
+
+
+def _linked_in_meetings(meetings: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (u, v) that join the members of each meeting whose full sets are alike enough."""
+    @F.arrow_udf("array<struct<u:bigint, v:bigint>>")
+    def links(met: pa.Array) -> pa.Array:
+        out = []
+        for item in met:
+            rows = item.as_py()
+            groups, sizes = np.array([r["group"] for r in rows]), np.array([len(r["set"]) // 8 for r in rows])
+            both = common_elements([np.frombuffer(r["set"], np.uint64) for r in rows])
+            near = (100 * both >= percent * (sizes[:, None] + sizes - both)) & (groups[:, None] != groups)
+            out.append([{"u": rows[n]["id"], "v": rows[f]["id"]} for n, f in enumerate(joined(near).tolist()) if n != f])
         return pa.array(out, pa.list_(pa.struct([("u", pa.int64()), ("v", pa.int64())])))
 
-    mixed = (members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("group").alias("a"), F.max("group").alias("b"))
-             .where("a <> b").select("bucket", F.ceil(F.col("size") / PORTION).cast("int").alias("parts")))
-    dealt = members.join(mixed, "bucket").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-    meetings = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    met = (meetings.groupBy("bucket", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"))
-           .agg(F.collect_list(F.struct("id", "group", "slots")).alias("met")))
-    pairs = met.select(F.explode(similar("met")).alias("p")).select("p.*")
-    return pairs.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
+    sets = _sets_of(meetings.select("id"), texts, width)
+    met = meetings.join(sets, "id").groupBy("meeting").agg(F.collect_list(F.struct("id", "group", "set")).alias("met"))
+    found = materialize(met.select(F.explode(links("met")).alias("l")).select("l.*"), "further-links")
+    release(sets)
+    return found
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
-    """Add n_shingles, component_id and kept to ``docs`` (doc_id, text).
+    """Add n_shingles, component_id, kept and stays to ``docs`` (doc_id, text).
 
-    Two documents are linked when 100 times their common shingles are at least
+    Two rows are linked when 100 times their common shingles are at least
     ``percent`` times all of theirs.  ``component_id`` is the least doc_id that
-    links lead to, and ``kept`` marks the document that has it.  A text
-    without words, or null, has no shingles and no links.  Rows with the same
-    doc_id count as one document when groups are formed; a row without a
-    doc_id is kept and belongs to no group.  Columns with the names of the new
-    ones are replaced.
+    links lead to, and ``kept`` marks the rows that have it.  ``stays`` is true
+    for exactly one row of each group.  A text without words, or null, has no
+    shingles and no links.  Rows that share a doc_id are told apart: their
+    texts may differ.  A row without a doc_id stays and belongs to no group.
+    Columns with the names of the new ones are replaced.
     """
     least = percent / 100
 
@@ -167,35 +223,35 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5) ->
     def sketch(text: pa.Array) -> pa.Array:
         return in_slices(lambda part: pa.array(sketches(_texts(part), width), SKETCH), text)
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
-    every = materialize(texts.withColumn("s", sketch("text")).select("id", "s.*"), "sketches")
-    # Equal sets count once; their least document stands for them.
-    alone = materialize(every.where("n > 0 and id is not null").groupBy("same")
-                        .agg(F.min("id").alias("id"), F.min_by(F.struct("slots", "bands"), "id").alias("s"))
+    every = materialize(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"), sketch(F.coalesce("text", F.lit(""))).alias("s"))
+                        .select("doc", "row", "s.*"), "sketches")
+    texts = every.select(F.col("row").alias("id"), F.coalesce("doc.text", F.lit("")).alias("text"))
+    with_words = every.where("n > 0 and doc.doc_id is not null")
+    # Equal sets count once; their first row stands for them.
+    alone = materialize(with_words.groupBy("same").agg(F.min("row").alias("id"), F.min_by(F.struct("n", "slots", "bands"), "row").alias("s"))
                         .select("same", "id", "s.*"), "distinct-sets")
     slots = alone.select("id", "slots")
     buckets = materialize(alone.select("id", F.explode("bands").alias("bucket")), "buckets")
     shared = buckets.groupBy("bucket").agg(F.min("id").alias("v"), F.max("id").alias("last")).where("v <> last").select("bucket", "v")
-    first = (buckets.join(shared, "bucket").where("id <> v").select(F.col("id").alias("u"), "v").distinct()
-             .join(slots.toDF("u", "slots_u"), "u").join(slots.toDF("v", "slots_v"), "v")
-             .where(_alike(F.col("slots_u"), F.col("slots_v"), least)).select("u", "v"))
+    families = materialize(buckets.join(shared, "bucket").select(F.col("v").alias("family"), "id").distinct(), "families")
+    release(buckets)
+    likely = (families.where("id <> family").toDF("v", "u").join(slots.toDF("u", "slots_u"), "u").join(slots.toDF("v", "slots_v"), "v")
+              .select("u", "v", _agreement("slots_u", "slots_v").alias("common")).where(F.col("common") >= _bound(least)))
+    first = likely.groupBy("u").agg(F.min(F.struct((F.col("common") < SLOTS * least).alias("unlikely"), "v")).alias("best")).select("u", "best.v")
     first = materialize(first, "first-pairs")
     links = _confirmed(first, texts, width, percent)
     groups = connected_components(links)
-    members = (buckets.join(shared.select("bucket"), "bucket").join(groups.withColumnRenamed("node", "id"), "id", "left")
-               .join(slots, "id").select("bucket", "id", "slots", F.coalesce("component", "id").alias("group")))
-    rest = materialize(_across(members, least), "further-pairs")
-    release(buckets)
-    further = _confirmed(rest, texts, width, percent)
-    copies = every.where("n > 0 and id is not null").select("id", "same").join(alone.select("same", F.col("id").alias("v")), "same")
-    groups = connected_components(links.unionByName(further).unionByName(copies.where("id <> v").select(F.col("id").alias("u"), "v")))
-    groups = materialize(groups.select(F.col("node").alias("_node"), F.col("component").alias("_least")), "groups")
-    release(every, alone, first, rest, links, further)
-
-    @F.arrow_udf("bigint")
-    def set_size(text: pa.Array) -> pa.Array:
-        return in_slices(lambda part: pa.array([len(s) for s in shingle_sets(_texts(part), width)], pa.int64()), text)
-
-    return (docs.join(groups, F.col("doc_id") == F.col("_node"), "left")
-            .withColumns({"n_shingles": set_size(F.coalesce("text", F.lit(""))), "component_id": F.coalesce("_least", "doc_id")})
-            .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))).drop("_node", "_least"))
+    members = families.join(groups.withColumnRenamed("node", "id"), "id", "left").join(alone.select("id", "n", "slots"), "id").select(
+        "family", "id", "n", "slots", F.coalesce("component", "id").alias("group"))
+    meetings = materialize(_meetings(members, least), "meetings")
+    further = _linked_in_meetings(meetings, texts, width, percent)
+    copies = with_words.select("row", "same").join(alone.select("same", "id"), "same").where("row <> id").select(F.col("row").alias("u"), F.col("id").alias("v"))
+    groups = connected_components(links.unionByName(further).unionByName(copies))
+    ids = every.select(F.col("row").alias("node"), F.col("doc.doc_id").alias("doc_id"))
+    heads = groups.join(ids, "node").groupBy("component").agg(F.min(F.struct("doc_id", "node")).alias("head"))
+    groups = materialize(groups.join(heads, "component").select(F.col("node").alias("row"), "head"), "groups")
+    release(alone, families, first, meetings, links, further)
+
+    new = {"n_shingles": F.col("n"), "component_id": F.coalesce("head.doc_id", "doc.doc_id"),
+           "kept": F.coalesce(F.col("doc.doc_id") == F.col("head.doc_id"), F.lit(True)), "stays": F.coalesce(F.col("row") == F.col("head.node"), F.lit(True))}
+    return every.join(groups, "row", "left").select(*(F.col("doc")[c].alias(c) for c in docs.columns if c not in new), *(c.alias(name) for name, c in new.items()))

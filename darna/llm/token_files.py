@@ -11,6 +11,7 @@ table that all blocks share.
 from __future__ import annotations
 
 import json
+import re
 from functools import cached_property
 
 import numpy as np
@@ -19,6 +20,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from darna.llm import rans
 from darna.session import materialize, release
@@ -31,6 +33,7 @@ CODED = pa.struct([("n_ids", pa.int64()), ("lanes", pa.int32()), ("states", pa.b
 CODED_DDL = "struct<n_ids:bigint, lanes:int, states:binary, places:array<bigint>, words:binary, checksum:bigint>"
 DOCS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.binary())])
 
+LONG_RUN = 50_000
 # How byte-level BPE splits text into words, in the pattern language of tiktoken.
 _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -50,9 +53,23 @@ class TextEncoder:
         byte_of = {symbol: n for n, symbol in enumerate(byte_symbols())}
         ranks = {bytes(map(byte_of.__getitem__, token)): n for token, n in spec["model"]["vocab"].items() if token not in special}
         self._bpe = tiktoken.Encoding("file", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens=special)
+        self._path = path
+
+    @cached_property
+    def _library(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_file(self._path)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
     def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers; strings of special tokens become these."""
+        """Ids as little-endian unsigned 32-bit integers; strings of special tokens become these.
+
+        tiktoken gives up on very long runs of white space; texts with such a
+        run go to the tokenizers library.
+        """
+        if len(text) > LONG_RUN and any(len(run) > LONG_RUN for run in re.findall(r"\s{9,}", text)):
+            return np.array(self._library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         return self._bpe.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
 
