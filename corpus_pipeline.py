@@ -3,7 +3,9 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the
 stage before it kept, and returns a DataFrame.  Between two stages the
 documents are written and read again, so a lost executor repeats one stage at
-most.  All stages but the last return the columns they were given.
+most.  All stages but the last return the columns they were given, whatever
+their names.  A null text counts as an empty one: it is neither toxic, nor a
+copy, nor contaminated.  Repeated rows are copies, of which one stays.
 """
 
 from __future__ import annotations
@@ -20,41 +22,43 @@ NEAR_PERCENT = 80
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that a model of the labelled ones finds toxic."""
+    """Leave out documents that a model of the labelled ones finds toxic; a text without words stays."""
     bound_batches(spark)
     model = toxicity.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.where(toxicity.score(F.col("text"), model) < TOXIC_FROM)
+    return docs.where((toxicity.score(F.col("text"), model) < TOXIC_FROM) | (F.trim(F.coalesce("text", F.lit(""))) == ""))
+
+
+def _with_rows(docs: DataFrame) -> DataFrame:
+    """doc_id, text and the whole row, whose own columns no operator can touch."""
+    return docs.select(F.struct("*").alias("row"), "doc_id", "text")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates; of several rows with its doc_id, one."""
+    """Keep one row of each group of near duplicates; different texts with the same doc_id are told apart."""
     bound_batches(spark)
-    found = near_duplicates.near_duplicate_groups(docs.select("doc_id", "text"), NEAR_PERCENT)
-    kept = found.where("kept and doc_id is not null").select("doc_id").distinct()
-    first = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return first.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    return near_duplicates.near_duplicate_groups(_with_rows(docs), NEAR_PERCENT).where("stays").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that repeat passages of the evaluation items."""
     bound_batches(spark)
-    found = decontamination.find_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), name="_leak")
-    return found.where("_leak.n_hit = 0").select(docs.columns)
+    found = decontamination.find_passages(_with_rows(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), name="leak")
+    return found.where("leak.n_hit = 0").select("row.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials in the texts by a mark."""
+    """Replace credentials in the texts by a mark, and count their characters anew; null texts stay as they are."""
     bound_batches(spark)
     clean = docs.withColumn("text", secrets.redact(F.col("text"), secrets.train(docs)))
-    return clean.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    size = F.coalesce(F.char_length("text"), "n_chars").cast(docs.schema["n_chars"].dataType)
+    return clean.withColumn("n_chars", size).select(docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, packed, with their number and the text that they decode to."""
+    """Token ids of every document, packed, with their number and the text that they decode to; a null text has none."""
     bound_batches(spark)
-    path = bpe.tokenizer_file("word_bpe_49k.json")
-    tokens = docs.select("doc_id", "source", "lang", bpe.encode(F.col("text"), path).alias("ids"))
-    return tokens.withColumns({"n_tokens": (F.octet_length("ids") / 4).cast("long"), "decoded": bpe.decode(F.col("ids"), path)})
+    tokens = docs.select("doc_id", "source", "lang", bpe.round_trip(F.col("text"), bpe.tokenizer_file("word_bpe_49k.json")).alias("t"))
+    return tokens.select("doc_id", "source", "lang", "t.ids", (F.octet_length("t.ids") / 4).cast("long").alias("n_tokens"), "t.decoded")
 
 
 STAGES = [
