@@ -74,6 +74,10 @@ class _Tokeniser(HTMLParser):
         self.parts.append([])
         return idx
 
+    def parse_marked_section(self, i, report=1):
+        """Browsers read sections such as ``<![if ...]>`` as comments; the parser would fail on unknown ones."""
+        return self.parse_bogus_comment(i)
+
     def handle_starttag(self, tag, attrs):
         idx = self._open(tag, attrs)
         if tag not in VOID_TAGS:
@@ -109,11 +113,8 @@ def tokenise(html: str | None) -> list[dict]:
     if html is None:
         return []
     p = _Tokeniser()
-    try:
-        p.feed(html)
-        p.close()
-    except Exception:
-        pass
+    p.feed(html)
+    p.close()
     p._close(0)
     for el, parts in zip(p.elements, p.parts):
         raw = "".join(parts)
@@ -140,7 +141,14 @@ def with_elements(pages: DataFrame, html_col: str = "html") -> DataFrame:
     def run(batches):
         for pdf in batches:
             out = pdf[names].copy()
-            out["elements"] = [tokenise(h) for h in pdf[html_col]]
+            elements = []
+            for key, html in zip(pdf[names[0]], pdf[html_col]):
+                try:
+                    elements.append(tokenise(html))
+                except Exception as error:
+                    error.add_note(f"while reading the page with {names[0]} {key}")
+                    raise
+            out["elements"] = elements
             yield out
 
     return pages.mapInPandas(run, out_schema)

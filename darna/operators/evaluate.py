@@ -68,6 +68,17 @@ def model_leaderboard(metrics: DataFrame) -> DataFrame:
     return ranked.withColumn("is_best", F.col("rank") == 1)
 
 
+def model_results(metrics: DataFrame, features: list[str]) -> DataFrame:
+    """One record per run with test rows: its best model, and every model's figures in the order of their rank."""
+    train = metrics.where(F.col("split") == "train").select("run_id", "modele", round_half_even(F.col("r2"), 4).alias("r2_train"))
+    ranked = model_leaderboard(metrics).withColumnRenamed("r2", "r2_test").join(train, ["run_id", "modele"], "left")
+    entry = F.struct("modele", "r2_train", "r2_test", "mae", "rmse", "mape")
+    runs = ranked.groupBy("run_id").agg(F.array_sort(F.collect_list(F.struct("rank", entry.alias("model")))).alias("r"))
+    best = F.col("r")[0]["model"]
+    return runs.select("run_id", best["modele"].alias("best_model"), best["r2_test"].alias("r2_test"), best["mae"].alias("mae_test"),
+                       F.array(*map(F.lit, features)).alias("features"), F.transform("r", lambda x: x["model"]).alias("all_results"))
+
+
 def residual_analysis(pred: DataFrame) -> DataFrame:
     """Test residual statistics per (run, model)."""
     r = (F.col("prix_reel") - F.col("prix_predit"))

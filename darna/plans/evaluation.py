@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from darna.operators import evaluate as EV
-from darna.operators.features import coerce_training_input
+from darna.operators.features import FEATURES, coerce_training_input
 from darna.plans.inputs import CLEAN_SQL, PREDICTIONS_SQL, clean, predictions
 from darna.session import run_dir
+from darna.sources.snapshots import write_json_records
 from darna.sources.store import exists
 from darna.sources.tables import read_table
 
@@ -54,6 +55,26 @@ FROM m
 """
 
 
+def model_results_job(spark: SparkSession, base: str) -> DataFrame:
+    """Each run's model comparison, written as one JSON record per run."""
+    results = EV.model_results(EV.regression_metrics(predictions(spark, base)), FEATURES)
+    return write_json_records(results, f"{run_dir(spark, 'model-results')}/results", "run_id")
+
+
+MODEL_RESULTS_SQL = f"""
+WITH m AS ({_METRICS}),
+t AS (SELECT run_id, modele, round_even(r2, 4) AS r2_test, round_even(mae, 0) AS mae, round_even(rmse, 0) AS rmse,
+             round_even(mape, 1) AS mape FROM m WHERE split = 'test'),
+r AS (SELECT t.*, round_even(m.r2, 4) AS r2_train FROM t
+      LEFT JOIN m ON m.run_id = t.run_id AND m.modele = t.modele AND m.split = 'train'),
+g AS (SELECT run_id, list({{'modele': modele, 'r2_train': r2_train, 'r2_test': r2_test, 'mae': mae, 'rmse': rmse, 'mape': mape}}
+                          ORDER BY r2_test DESC NULLS LAST, modele) AS all_results FROM r GROUP BY run_id)
+SELECT run_id, all_results[1].modele AS best_model, all_results[1].r2_test AS r2_test, all_results[1].mae AS mae_test,
+       {FEATURES} AS features, all_results
+FROM g
+"""
+
+
 def residual_analysis_job(spark: SparkSession, base: str) -> DataFrame:
     return EV.residual_analysis(predictions(spark, base))
 

@@ -17,7 +17,6 @@ from darna.plans.evaluation import append_once
 from darna.plans.inputs import clean
 from darna.schema import FLAGS
 from darna.session import materialize, run_dir
-from darna.sources.tables import read_table
 
 RUN_TS = dt.datetime(2024, 7, 15)
 
@@ -223,35 +222,3 @@ def train_price_model_job(spark: SparkSession, base: str) -> DataFrame:
                        F.lit("COMPLET").alias("run_mode"), "epoch", "n_trees", "accuracy", "loss")
     append_once(ep, f"{out}/model_epochs")
     return spark.read.parquet(f"{out}/model_epochs").withColumn("duration_s", F.lit(round(time.time() - start, 1)))
-
-
-def incremental_training_job(spark: SparkSession, base: str) -> DataFrame:
-    """Grow the forest with 100 trees fitted on rows whose url was never trained on.
-
-    The existing forest is the one fitted on already-seen rows; the new rows
-    are the training rows left after an anti join with ``seen_urls``.  All
-    current urls are then recorded as seen for this run.
-    """
-    _, train, test = _prepared(spark, base)
-    seen = read_table(spark, base, "seen_urls").select("url").distinct()
-    old_rows = train.join(seen, "url", "left_semi")
-    new_rows = train.join(seen, "url", "left_anti")
-    n_new = new_rows.count()
-    ensemble = MD.ForestEnsemble([MD.forest().fit(old_rows)]) if old_rows.take(1) else MD.ForestEnsemble([])
-    grown = ensemble.grow(new_rows) if n_new > 0 else ensemble
-    parts = {"before": ensemble, "after": grown}
-    out = None
-    for label, ens in parts.items():
-        if not ens.forests:
-            continue
-        s = ens.transform(test).select(F.lit(label).alias("stage"), F.lit(ens.n_trees).alias("n_trees"),
-                                       F.col("prix").alias("prix_reel"), F.col("prediction").alias("prix_predit"))
-        out = s if out is None else out.unionByName(s)
-    metrics = EV.regression_metrics(out.withColumn("run_id", F.lit("run")).withColumn("modele", F.lit("RandomForest")),
-                                    keys=("stage", "n_trees"))
-    run_id = f"{RUN_TS:%Y%m%d_%H%M%S}_incremental"
-    seen_path = f"{run_dir(spark, 'seen-urls')}/seen_urls"
-    record = train.select("url").distinct().withColumn("run_id", F.lit(run_id)) \
-                  .withColumn("seen_at", F.lit(RUN_TS).cast("timestamp_ntz"))
-    append_once(record, seen_path)
-    return metrics.withColumn("new_rows", F.lit(n_new))

@@ -58,6 +58,16 @@ def write_snapshot(df: DataFrame, path: str, mode: str = "overwrite") -> DataFra
     return df.sparkSession.read.parquet(path)
 
 
+def write_json_records(df: DataFrame, path: str, key: str) -> DataFrame:
+    """Write one JSON record for each value of ``key``, replacing earlier records of these values; return all records.
+
+    Nulls are written out, and accented text stays as it is.
+    """
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("ignoreNullFields", "false")
+     .partitionBy(key).json(path))
+    return df.sparkSession.read.schema(df.schema).json(path).select(df.columns)
+
+
 def write_sorted(df: DataFrame, path: str, order_cols) -> DataFrame:
     """Write rows as one ordered file set: part files follow the global order."""
     df.orderBy(*order_cols).write.mode("overwrite").parquet(path)

@@ -4,6 +4,8 @@ import datetime as dt
 
 import pytest
 
+from darna.functions import html
+from darna.functions.html import tokenise
 from darna.operators import extract as E
 
 TS = dt.datetime(2024, 3, 1, 12, 0)
@@ -60,3 +62,15 @@ def test_repeated_labels_last_wins_and_surface_choice(spark):
     html = f'<html><body><h1>a</h1><div>{blocks}<div class="sc-cd1c365e-1"><div class="sc-cd1c365e-2"><span>x</span></div></div></div></body></html>'
     row = _avito(spark, [html])[0]
     assert dict(row.attributes) == {"Chambres": "3", "Surface habitable": "90 m²", "Surface totale": "120 m²"}
+
+
+def test_text_after_an_unknown_section_is_read():
+    found = tokenise("<p>a</p><![unknown x]]><h1>b</h1><![CDATA[c]]><p>d</p><![if")
+    assert [(e["tag"], e["text"]) for e in found] == [("p", "a"), ("h1", "b"), ("p", "d")]
+
+
+def test_a_page_that_fails_is_named(spark, monkeypatch):
+    pages = spark.createDataFrame([(17, "<p>a</p>")], "page_id long, html string")
+    monkeypatch.setattr(html, "normalise_text", None)  # makes reading fail; the function is sent to the workers by value
+    with pytest.raises(Exception, match="page_id 17"):
+        html.with_elements(pages).collect()
