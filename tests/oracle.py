@@ -37,6 +37,8 @@ def _norm(v):
         return text[:-9] if text.endswith("T00:00:00") else text
     if isinstance(v, dt.date):
         return v.isoformat()
+    if hasattr(v, "asDict"):  # a Spark struct; DuckDB gives a dictionary
+        v = v.asDict()
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple, np.ndarray)):
