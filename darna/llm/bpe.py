@@ -36,7 +36,8 @@ _ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\t-\r a-z0-9]
 class MergeTable:
     """Vocabulary and ranked merges of a word-end BPE tokenizer file."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remember: int = 200_000):
+        self.remember = remember
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         model, self.end = spec["model"], spec["model"]["end_of_word_suffix"] or ""
@@ -92,7 +93,7 @@ class MergeTable:
                     j += 1
                 if i == len(lefts) or j == len(rights):
                     break
-            if len(self._fits) >= 200_000:
+            if len(self._fits) >= self.remember:
                 self._fits.clear()
             self._fits[left, right] = known
         return known
@@ -141,7 +142,7 @@ class Encoder:
     """
 
     def __init__(self, path: str, remember: int = 250_000):
-        self.table, self.remember = MergeTable(path), remember
+        self.table, self.remember = MergeTable(path, min(remember, 200_000)), remember
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         # Only the file's rules for normalising and splitting are used, so its vocabulary needn't be held twice.
@@ -226,10 +227,12 @@ _tools: dict[tuple[str, str], object] = {}
 
 
 def _tool(kind: str, path: str):
-    """The encoder or decoder of a tokenizer file, built once in each Python worker."""
+    """The encoder or decoder of a tokenizer file, built once in each Python worker; a small encoder remembers fewer words."""
     if (kind, path) not in _tools:
         if kind == "encoder":
             _tools[kind, path] = Encoder(path)
+        elif kind == "small encoder":
+            _tools[kind, path] = Encoder(path, remember=50_000)
         else:
             _tools[kind, path] = Decoder(vocabulary(path))
     return _tools[kind, path]
@@ -268,12 +271,13 @@ def round_trip(text: Column, path: str) -> Column:
     """Token ids of a text, packed as by ``encode``, and the text that they decode to: struct<ids, decoded>.
 
     One Python worker does both, so an executor holds the vocabulary once for each core.
+    It takes less memory than ``encode`` and more time.
     """
     kind = pa.struct([("ids", pa.binary()), ("decoded", pa.string())])
 
     @F.arrow_udf("struct<ids:binary, decoded:string>")
     def bpe_round_trip(texts: pa.Array) -> pa.Array:
-        encoder, decoder = _tool("encoder", path), _tool("decoder", path)
+        encoder, decoder = _tool("small encoder", path), _tool("decoder", path)
 
         def both(part: pa.Array) -> pa.Array:
             ids = [encoder.encode(t.as_py()) for t in part]
