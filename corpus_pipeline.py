@@ -18,12 +18,13 @@ from darna.llm.shingles import bound_batches
 from darna.session import materialize
 
 TOXIC_FROM = 0.7
+BATCH_BYTES = 1 << 20  # the workers of all stages share the executors' memory
 NEAR_PERCENT = 80
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that a model of the labelled ones finds toxic; a text without words stays."""
-    bound_batches(spark)
+    bound_batches(spark, BATCH_BYTES)
     model = toxicity.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.where((toxicity.score(F.col("text"), model) < TOXIC_FROM) | (F.trim(F.coalesce("text", F.lit(""))) == ""))
 
@@ -35,20 +36,20 @@ def _with_rows(docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates; different texts with the same doc_id are told apart."""
-    bound_batches(spark)
+    bound_batches(spark, BATCH_BYTES)
     return near_duplicates.near_duplicate_groups(_with_rows(docs), NEAR_PERCENT).where("stays").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that repeat passages of the evaluation items."""
-    bound_batches(spark)
+    bound_batches(spark, BATCH_BYTES)
     found = decontamination.find_passages(_with_rows(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), name="leak")
     return found.where("leak.n_hit = 0").select("row.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials in the texts by a mark, and count their characters anew; null texts stay as they are."""
-    bound_batches(spark)
+    bound_batches(spark, BATCH_BYTES)
     clean = docs.withColumn("text", secrets.redact(F.col("text"), secrets.train(docs)))
     size = F.coalesce(F.char_length("text"), "n_chars").cast(docs.schema["n_chars"].dataType)
     return clean.withColumn("n_chars", size).select(docs.columns)
@@ -56,7 +57,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, packed, with their number and the text that they decode to; a null text has none."""
-    bound_batches(spark)
+    bound_batches(spark, BATCH_BYTES)
     tokens = docs.select("doc_id", "source", "lang", bpe.round_trip(F.col("text"), bpe.tokenizer_file("word_bpe_49k.json")).alias("t"))
     return tokens.select("doc_id", "source", "lang", "t.ids", (F.octet_length("t.ids") / 4).cast("long").alias("n_tokens"), "t.decoded")
 
