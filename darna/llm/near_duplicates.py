@@ -206,17 +206,8 @@ def _linked_in_meetings(meetings: DataFrame, texts: DataFrame, width: int, perce
     return found
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
-    """Add n_shingles, component_id, kept and stays to ``docs`` (doc_id, text).
-
-    Two rows are linked when 100 times their common shingles are at least
-    ``percent`` times all of theirs.  ``component_id`` is the least doc_id that
-    links lead to, and ``kept`` marks the rows that have it.  ``stays`` is true
-    for exactly one row of each group.  A text without words, or null, has no
-    shingles and no links.  Rows that share a doc_id are told apart: their
-    texts may differ.  A row without a doc_id stays and belongs to no group.
-    Columns with the names of the new ones are replaced.
-    """
+def _grouped(docs: DataFrame, percent: int, width: int) -> tuple[DataFrame, DataFrame]:
+    """All rows of ``docs``, stored with a number and the size of their sets, and the head (doc_id, node) of each grouped row."""
     least = percent / 100
 
     @F.arrow_udf(SKETCH_DDL)
@@ -251,7 +242,32 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5) ->
     heads = groups.join(ids, "node").groupBy("component").agg(F.min(F.struct("doc_id", "node")).alias("head"))
     groups = materialize(groups.join(heads, "component").select(F.col("node").alias("row"), "head"), "groups")
     release(alone, families, first, meetings, links, further)
+    return every, groups
 
+
+def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
+    """Add n_shingles, component_id, kept and stays to ``docs`` (doc_id, text).
+
+    Two rows are linked when 100 times their common shingles are at least
+    ``percent`` times all of theirs.  ``component_id`` is the least doc_id that
+    links lead to, and ``kept`` marks the rows that have it.  ``stays`` is true
+    for exactly one row of each group.  A text without words, or null, has no
+    shingles and no links.  Rows that share a doc_id are told apart: their
+    texts may differ.  A row without a doc_id stays and belongs to no group.
+    Columns with the names of the new ones are replaced.
+    """
+    every, groups = _grouped(docs, percent, width)
     new = {"n_shingles": F.col("n"), "component_id": F.coalesce("head.doc_id", "doc.doc_id"),
            "kept": F.coalesce(F.col("doc.doc_id") == F.col("head.doc_id"), F.lit(True)), "stays": F.coalesce(F.col("row") == F.col("head.node"), F.lit(True))}
     return every.join(groups, "row", "left").select(*(F.col("doc")[c].alias(c) for c in docs.columns if c not in new), *(c.alias(name) for name, c in new.items()))
+
+
+def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
+    """The rows of ``docs`` that ``near_duplicate_groups`` marks with ``stays``, with their own columns.
+
+    Only the numbers of the rows that go are joined, so texts are shuffled
+    only where these are too many to be sent to every task.
+    """
+    every, groups = _grouped(docs, percent, width)
+    gone = materialize(groups.where("row <> head.node").select("row"), "dropped-rows")
+    return every.join(gone, "row", "left_anti").select("doc.*")
