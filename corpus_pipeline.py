@@ -37,7 +37,7 @@ def _with_rows(docs: DataFrame) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates; different texts with the same doc_id are told apart."""
     bound_batches(spark, BATCH_BYTES)
-    return near_duplicates.near_duplicate_groups(_with_rows(docs), NEAR_PERCENT).where("stays").select("row.*")
+    return near_duplicates.drop_near_duplicates(docs, NEAR_PERCENT)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
