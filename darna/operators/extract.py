@@ -337,6 +337,18 @@ def extract_mubawab(pages: DataFrame) -> DataFrame:
         *amenity_columns(search))
 
 
+def without_dots(url: Column) -> Column:
+    """The url with ``.`` and ``..`` segments of its path worked off; other urls stay as they are."""
+    site = "^[^:/?#]+://[^/?#]*"
+    segments = F.split(F.regexp_extract(url, f"{site}([^?#]*)", 1), "/")
+    # The first segment, before the leading slash, is empty and always stays.
+    kept = F.aggregate(segments, F.array().cast("array<string>"), lambda path, s: F.when(s == "..", F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(1))))
+                       .when(s == ".", path).otherwise(F.array_append(path, s)))
+    kept = F.when(F.element_at(segments, -1).isin(".", ".."), F.array_append(kept, F.lit(""))).otherwise(kept)
+    rest = F.regexp_extract(url, r"^[^?#]*([\s\S]*)$", 1)
+    return F.when(url.rlike(site + r"[^?#]*/\.\.?(/|$|\?|#)"), F.concat(F.regexp_extract(url, site, 0), F.array_join(kept, "/"), rest)).otherwise(url)
+
+
 def resolve_link(base: Column, href: Column) -> Column:
     """Absolute form of ``href`` on the page at ``base``, as a browser resolves it."""
     scheme = F.parse_url(base, F.lit("PROTOCOL"))
@@ -345,13 +357,13 @@ def resolve_link(base: Column, href: Column) -> Column:
     no_query = F.regexp_replace(no_frag, r"\?.*$", "")
     directory = F.regexp_replace(no_query, "[^/]*$", "")
     h = F.trim(href)
-    return (F.when(h.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), h)
-            .when(h.startswith("//"), F.concat(scheme, F.lit(":"), h))
-            .when(h.startswith("/"), F.concat(origin, h))
-            .when(h.startswith("?"), F.concat(no_query, h))
-            .when(h.startswith("#"), F.concat(no_frag, h))
-            .when(h == "", no_frag)
-            .otherwise(F.concat(directory, h)))
+    return without_dots(F.when(h.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), h)
+                        .when(h.startswith("//"), F.concat(scheme, F.lit(":"), h))
+                        .when(h.startswith("/"), F.concat(origin, h))
+                        .when(h.startswith("?"), F.concat(no_query, h))
+                        .when(h.startswith("#"), F.concat(no_frag, h))
+                        .when(h == "", no_frag)
+                        .otherwise(F.concat(directory, h)))
 
 
 # Link tests per source: substrings an absolute listing link must contain.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from darna.functions import text as X
@@ -114,6 +114,12 @@ def remove_iqr_outliers(df: DataFrame, cols=OUTLIER_COLUMNS, k: float = 3.0, exa
     return cur, steps
 
 
+def outlier_report(spark: SparkSession, steps: list[OutlierStep]) -> DataFrame:
+    """Each column's quartiles, bounds and number of removed rows, in the order of the steps."""
+    rows = [(n, s.column, s.q1, s.q3, s.lo, s.hi, s.rows_before - s.rows_after, s.rows_after) for n, s in enumerate(steps, 1)]
+    return spark.createDataFrame(rows, "step int, column_name string, q1 double, q3 double, lo double, hi double, rows_removed long, rows_left long")
+
+
 def filter_training_price(df: DataFrame, lo: float = TRAINING_PRICE_RANGE[0], hi: float = TRAINING_PRICE_RANGE[1]) -> DataFrame:
     return df.where(F.col("prix").between(lo, hi))
 

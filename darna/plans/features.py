@@ -67,7 +67,9 @@ def engineer_features_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def remove_iqr_outliers_job(spark: SparkSession, base: str) -> DataFrame:
-    kept, _ = FE.remove_iqr_outliers(_engineered(spark, base))
+    """The rows within all fences; each column's bounds and removed rows are written as a JSON report."""
+    kept, steps = FE.remove_iqr_outliers(_engineered(spark, base))
+    FE.outlier_report(spark, steps).coalesce(1).write.json(f"{run_dir(spark, 'outliers')}/report")
     return kept.select("row_id")
 
 

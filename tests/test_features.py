@@ -89,3 +89,11 @@ def test_step_funnel_counts_chain(spark, sf001):
     for a, b in zip(f[1:], f[2:]):
         assert b.rows_before == a.rows_after
     assert all(r.dropped == r.rows_before - r.rows_after for r in f)
+
+
+def test_outlier_report_names_bounds_and_removed_rows(spark):
+    prices = spark.createDataFrame([(float(n),) for n in (1, 2, 3, 4, 5, 900)], "prix double")
+    kept, steps = FE.remove_iqr_outliers(prices, cols=["prix"])
+    row = FE.outlier_report(spark, steps).first()
+    assert kept.count() == 5 and (row.column_name, row.q1, row.q3, row.rows_removed, row.rows_left) == ("prix", 2.25, 4.75, 1, 5)
+    assert (row.lo, row.hi) == (-5.25, 12.25)

@@ -74,3 +74,11 @@ def test_a_page_that_fails_is_named(spark, monkeypatch):
     monkeypatch.setattr(html, "normalise_text", None)  # makes reading fail; the function is sent to the workers by value
     with pytest.raises(Exception, match="page_id 17"):
         html.with_elements(pages).collect()
+
+
+@pytest.mark.parametrize("href,link", [
+    ("../x", "http://a.example/b/x"), ("../../../x?q=../y", "http://a.example/x?q=../y"), ("./x/./y/..", "http://a.example/b/c/x/"),
+    ("/p/../q#r/../s", "http://a.example/q#r/../s"), ("x..y/.z", "http://a.example/b/c/x..y/.z"), ("http://c.example/d/../e", "http://c.example/e")])
+def test_dots_in_links_are_worked_off(spark, href, link):
+    row = spark.createDataFrame([("http://a.example/b/c/d", href)], "base string, href string")
+    assert row.select(E.resolve_link(row["base"], row["href"])).first()[0] == link
