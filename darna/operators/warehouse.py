@@ -113,15 +113,16 @@ def latest_row_per_url(batch: DataFrame) -> DataFrame:
             .withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn"))
 
 
-def upsert_facts(fact: DataFrame, batch: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """Merge a keyed batch into the fact table by url.
+def upsert_facts(fact: DataFrame, batch: DataFrame, run_ts: dt.datetime, last_id: int | None = None) -> DataFrame:
+    """Merge a keyed batch into the fact table, or into the part of it that can hold the batch's urls.
 
     ``batch`` must hold at most one row per url, with its dimension ids
     resolved.  A known url keeps every column but ``prix`` and
     ``surface_m2`` (taken from the batch, even when NULL) and gets
     ``updated_at = run_ts``.  A new url takes the batch row with NULL flags
     as 0, ``created_at = updated_at = run_ts`` and a fresh id above all
-    existing ones.  Nothing is deleted.
+    existing ones: above ``last_id``, which a part of the table can't tell.
+    Nothing is deleted.
     """
     ts = F.lit(run_ts).cast("timestamp_ntz")
     b = batch.select(
@@ -139,7 +140,7 @@ def upsert_facts(fact: DataFrame, batch: DataFrame, run_ts: dt.datetime) -> Data
           else F.col(c)
           for c in FACT_COLUMNS])
     new = b.join(f.select("url"), "url", "left_anti")
-    start = scalar(f, F.max("id"), 0)
+    start = scalar(f, F.max("id"), 0) if last_id is None else last_id
     new = dense_ids(new, ["row_id", "url"], start, "id")
     inserted = new.select(*[ts.alias(c) if c in ("created_at", "updated_at") else F.col(c) for c in FACT_COLUMNS])
     return kept.unionByName(inserted)

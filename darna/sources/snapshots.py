@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from darna.schema import FLAGS, LISTING_COLUMNS, RAW_FIELDS
 from darna.session import materialize
+from darna.sources.store import delete_partitions
 
 # Landed cycles are stamped yyyyMMdd_HHmmss; the stamp sorts as time.
 BATCH_FORMAT = "yyyyMMdd_HHmmss"
@@ -93,19 +95,20 @@ def apply_retention(raw: DataFrame, as_of: dt.datetime, days: int = 30):
     return tagged.where(~F.col("expired")).drop("expired"), tagged.where(F.col("expired")).drop("expired")
 
 
-def expire_raw_batches(spark: SparkSession, table_path: str, as_of: dt.datetime, days: int = 30) -> DataFrame:
+def expire_raw_batches(spark: SparkSession, table_path: str, log_path: str, as_of: dt.datetime, days: int = 30) -> DataFrame:
     """Delete the expired batch partitions of a raw table partitioned by ``batch_id``.
 
-    The decision per batch is computed from the table itself; only the
-    folders of expired batches are removed, so kept batches' files are left
-    exactly as they were.  Returns the per-batch decisions.
+    The decision per batch is computed from the table itself and added to the
+    log at ``log_path`` before anything is deleted, so it can be read when the
+    files are gone; each run is a partition (``run``) of the log.  Only the
+    folders of expired batches are removed: kept batches' files are left
+    exactly as they were.  Returns this run's decisions.
     """
-    from darna.sources.store import delete_partitions
-
-    plan = retention_plan(spark.read.parquet(table_path), as_of, days).cache()
+    run = f"{log_path}/run={as_of:%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}"
+    retention_plan(spark.read.parquet(table_path), as_of, days).write.parquet(run)
+    plan = spark.read.parquet(run)
     # Only the names of the expired partitions come back: folders are removed by the filesystem client.
     expired = [r["batch_id"] for r in plan.where("expired").select("batch_id").collect()]
-    plan.count()
     delete_partitions(spark, table_path, "batch_id", expired)
     return plan
 

@@ -107,3 +107,31 @@ def test_check_constraints_finds_made_up_violations(spark):
                                                                           state["dim_source"]).collect()}
     assert out == {("fact_annonces", "url_unique", 1), ("fact_annonces", "url_unique", 2),
                    ("fact_annonces", "fk_loc", 2), ("fact_annonces", "len_etage", 2)}
+
+
+def test_a_small_load_rewrites_only_its_buckets(spark):
+    store = VersionedStore(spark, run_dir(spark, "buckets"))
+    first = raw_df(spark, [raw_row(n, url=f"u{n}", titre=f"t{n}", prix=5e5) for n in range(100)])
+    assert load_star(store, C.combine_listings(first), T1, ["b1"], _state(spark))["total_facts"] == 100
+    before = {r.url: r for r in store.read("fact_annonces").collect()}
+    small = raw_df(spark, [raw_row(200, url="u7", titre="t7", prix=6e5), raw_row(201, url="new", titre="n", prix=7e5)])
+    report = load_star(store, C.combine_listings(small), T1 + dt.timedelta(hours=1), ["b2"])
+    assert (report["rows_loaded"], report["total_facts"]) == (2, 101)
+    after = {r.url: r for r in store.read("fact_annonces").collect()}
+    assert {u for u in after if after[u] != before.get(u)} == {"u7", "new"}
+    assert after["u7"].prix == 6e5 and after["u7"].id == before["u7"].id
+    assert after["new"].id == max(r.id for r in before.values()) + 1
+    places = store.commit_info()["placed"]["fact_annonces"]["at"]
+    assert 1 <= list(places.values()).count(2) <= 2 and set(places.values()) == {1, 2}
+    assert {r.url: r for r in store.read("fact_annonces", 1).collect()} == before
+
+
+def test_buckets_are_dealt_anew_when_a_table_outgrows_them(spark, monkeypatch):
+    store = VersionedStore(spark, run_dir(spark, "growth"))
+    load_star(store, C.combine_listings(raw_df(spark, [raw_row(1, url="a", titre="a", prix=5e5)])), T1, ["b1"], _state(spark))
+    monkeypatch.setattr("darna.sources.store.ROWS_PER_BUCKET", 1)
+    more = raw_df(spark, [raw_row(n, url=f"u{n}", titre=f"t{n}", prix=5e5) for n in range(10, 60)])
+    assert load_star(store, C.combine_listings(more), T1, ["b2"])["total_facts"] == 52
+    assert store.commit_info()["buckets"] > 32
+    facts = store.read("fact_annonces").collect()
+    assert len({r.url for r in facts}) == len({r.id for r in facts}) == len(facts) == 52
