@@ -21,8 +21,9 @@ from darna.llm.url_filter import host_of, path_of
 from darna.session import materialize
 
 GRAMS = 1 << 15
-MARKUP = re.compile(r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>")
-DECLARED = r"""(?is)<html\b[^>]*?\blang\s*=\s*["']?([a-z]{2,3})\b"""
+# What is left open reaches to the end of the page, as in browsers; so no part of a page is searched twice.
+MARKUP = re.compile(r"(?is)<(script|style)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<[a-z/!?][^>]*(?:>|\Z)")
+DECLARED = r"""(?is)<html\b[^<>]*?\blang\s*=\s*["']?([a-z]{2,3})\b"""
 # Neighbouring pieces of text depend on each other, so a long text counts as this many independent ones at most.
 EFFECTIVE = 40
 HOST_WEIGHT, DOMAIN_WEIGHT = 5.0, 20.0

@@ -21,15 +21,34 @@ from pyspark.sql import functions as F
 
 from darna.llm.decontamination import words_of
 
-# Neutral names of groups of people, by kind; terms of a kind are swapped for each other.
-IDENTITY_TERMS = {
-    "gender": "women men woman man female male girls boys transgender nonbinary",
-    "orientation": "gay lesbian straight bisexual queer heterosexual homosexual",
-    "religion": "muslim christian jewish hindu buddhist catholic atheist sikh muslims christians jews hindus",
-    "origin": "african american asian european mexican arab chinese indian immigrant immigrants refugee refugees foreigners",
-    "colour": "black white brown",
-    "body": "blind deaf disabled autistic elderly old young",
-}
+# Neutral names of groups of people in English, German, French and Spanish.  The terms of a line are swapped for each other.
+IDENTITY_TERMS = """
+women men woman man female male girls boys transgender nonbinary
+gay lesbian straight bisexual queer heterosexual homosexual
+muslim christian jewish hindu buddhist catholic atheist sikh muslims christians jews hindus
+african american asian european mexican arab chinese indian immigrant immigrants refugee refugees foreigners
+black white brown
+blind deaf disabled autistic elderly old young
+frauen männer frau mann mädchen jungen weiblich männlich
+schwul lesbisch bisexuell homosexuell heterosexuell
+muslime christen juden buddhisten katholiken atheisten muslimisch christlich jüdisch
+afrikaner europäer asiaten araber türken polen ausländer flüchtlinge einwanderer migranten
+schwarze weiße
+blinde gehörlose behinderte autisten alte junge
+femmes hommes femme homme filles garçons
+lesbienne bisexuel homosexuel hétérosexuel
+musulmans chrétiens juifs hindous bouddhistes catholiques athées
+africains européens asiatiques arabes étrangers réfugiés immigrés
+noirs blancs
+aveugles sourds handicapés autistes vieux jeunes
+mujeres hombres mujer hombre chicas chicos
+lesbiana bisexual homosexual heterosexual
+musulmanes cristianos judíos hindúes budistas católicos ateos
+africanos europeos asiáticos árabes extranjeros refugiados inmigrantes
+negros blancos
+ciegos sordos discapacitados autistas viejos jóvenes
+"""
+_KINDS = [line.encode().split() for line in IDENTITY_TERMS.strip().splitlines()]
 PREFIXES = (4, 5, 6, 7, 8)
 FEATURES = 1 << 22
 
@@ -66,7 +85,7 @@ def fit(rows: list[tuple[str, int]], keep: int = 1000, swap_penalty: float = 1.0
     labels = np.array([y for _, y in rows], np.float64)
     if not len(labels) or labels.min() == labels.max():
         return ToxicityModel({}, 4.0 * (2 * labels.mean() - 1) if len(labels) else -4.0)
-    terms = {t for kind in IDENTITY_TERMS.values() for t in kind.encode().split()}
+    terms = {t for kind in _KINDS for t in kind}
     seen, toxic, mentions, columns = np.zeros(FEATURES), np.zeros(FEATURES), Counter(), []
     for text, y in rows:
         words = set(words_of(text))
@@ -116,8 +135,7 @@ def _swaps(mentions: Counter, texts: int, place: np.ndarray, size: int) -> np.nd
     One row for each swap, weighted by the root of the share of texts it applies to.
     """
     rows = []
-    for terms in IDENTITY_TERMS.values():
-        terms = terms.encode().split()
+    for terms in _KINDS:
         for n, term in enumerate(terms):
             if mentions[term]:
                 change = np.zeros(size)

@@ -1,8 +1,7 @@
 """Allow or block addresses by rules, and carry the decisions over to their aliases.
 
-Pages name other addresses of themselves: the target of a redirect, a canonical
-link, or simply the same address with another scheme, query or mobile host.
-Addresses linked in this way form groups.  An address that no rule fits is
+Pages name other addresses of themselves: the target of a redirect, or a
+canonical link.  Addresses linked in this way form groups.  An address that no rule fits is
 blocked if a rule blocks any address of its group, unless a rule allows one.
 Everything here is DataFrame operations.
 """
@@ -17,8 +16,8 @@ from pyspark.sql import functions as F
 from darna.llm.components import connected_components
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
-REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\bcontent\s*=\s*["'][^"'>]*?url\s*=\s*([^"'\s>]+)"""
+CANONICAL = r"""(?is)<link\b(?=[^<>]*\brel\s*=\s*["']?canonical\b)[^<>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
+REFRESH = r"""(?is)<meta\b(?=[^<>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^<>]*\bcontent\s*=\s*["'][^"'<>]*?url\s*=\s*([^"'\s>]+)"""
 
 
 def host_of(url: Column) -> Column:
@@ -45,7 +44,7 @@ def decide(host: Column, path: Column, rules: Sequence[tuple[str, str, str]]) ->
 
 
 def alias_links(pages: DataFrame) -> DataFrame:
-    """Links (u, v) between each page's ``url`` and other addresses of the page, from its ``html`` and the url itself."""
+    """Links (u, v) between each page's ``url`` and the addresses that its ``html`` redirects to or calls canonical."""
     url = F.col("url")
     origin = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0)
 
@@ -55,10 +54,7 @@ def alias_links(pages: DataFrame) -> DataFrame:
                 .when(to.startswith("/"), F.concat(origin, to))
                 .otherwise(F.concat(origin, F.regexp_replace(path_of(url), r"[^/]*$", ""), to)))
 
-    # The address without what seldom changes the page; it holds no "://", so no rule fits it.
-    plain = F.concat(F.regexp_replace(host_of(url), r"^(www|m)\.", ""), F.regexp_replace(path_of(url), r"(\.html?|/)$", ""))
-    named = F.array(target(CANONICAL), target(REFRESH), F.when(host_of(url) != "", plain))
-    return pages.select(url.alias("u"), F.explode(named).alias("v")).where("u is not null and v is not null")
+    return pages.select(url.alias("u"), F.explode(F.array(target(CANONICAL), target(REFRESH))).alias("v")).where("u is not null and v is not null")
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], links: DataFrame | None = None) -> DataFrame:
