@@ -1,11 +1,15 @@
 """Text expressions: price, surface and city parsing, title case, counts, keywords.
 
-All of them are built-in Spark expressions (regular expressions, string
-functions and ``try_cast``), so they run inside whole-stage code generation.
+They are built-in Spark expressions (regular expressions, string functions
+and ``try_cast``), so they run inside whole-stage code generation.  Only
+``plain_text`` is a plain function, as Spark can't take accents off letters.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -114,3 +118,9 @@ def amenity_flag(text: Column, flag: str) -> Column:
     for kw in AMENITY_KEYWORDS[flag]:
         hit = low.contains(kw) if hit is None else (hit | low.contains(kw))
     return F.coalesce(hit, F.lit(False)).cast("int")
+
+
+def plain_text(text: str) -> str:
+    """A text without accents or case, and with one blank for each run of blanks and hyphens."""
+    letters = "".join(c for c in unicodedata.normalize("NFD", text.lower()) if not unicodedata.combining(c))
+    return re.sub(r"[\s\-‐‑]+", " ", letters).strip()

@@ -114,6 +114,40 @@ def filter_valid_listings(df: DataFrame) -> DataFrame:
     return require_city(filter_surface_range(filter_price_range(require_price_or_surface(df))))
 
 
+# Why cleaning drops a row, in the order of its steps.
+REJECTIONS = ["doublon", "incomplet", "prix", "surface", "ville"]
+
+
+def rejected_listings(raw: DataFrame) -> DataFrame:
+    """Every row that ``combine_listings`` drops, with the first step that drops it.
+
+    A copy (``doublon``) names the row kept in its place.  It is a loss
+    (``perdue``) if it is valid and that row isn't, so that no row of the
+    two is left.  The kept rows are found by a grouped minimum, so copies of
+    one boilerplate title are cut down before the shuffle.
+    """
+    prix, surface = F.col("prix"), F.col("surface_m2")
+    fails = (F.when(prix.isNull() & surface.isNull(), "incomplet").when(~prix.between(*PRICE_RANGE), "prix")
+             .when(~surface.between(*SURFACE_RANGE), "surface").when(F.coalesce(F.length("ville"), F.lit(0)) == 0, "ville"))
+    rows = raw.select("row_id", "source", "url", "titre", "ville", fails.alias("_fails"))
+    kept = rows.groupBy(F.col("titre").alias("_t"), F.col("ville").alias("_v")).agg(
+        F.min(F.struct(source_rank().alias("rank"), "row_id", "_fails")).alias("_kept"))
+    both = rows.join(kept, F.col("titre").eqNullSafe(F.col("_t")) & F.col("ville").eqNullSafe(F.col("_v")))
+    copy = F.col("row_id") != F.col("_kept.row_id")
+    out = both.where(copy | F.col("_fails").isNotNull()).select(
+        "row_id", "source", "url", F.when(copy, "doublon").otherwise(F.col("_fails")).alias("raison"),
+        F.when(copy, F.col("_kept.row_id")).alias("row_id_garde"),
+        (copy & F.col("_fails").isNull() & F.col("_kept._fails").isNotNull()).alias("perdue"))
+    return out.dropDuplicates(["row_id"])
+
+
+def rejection_counts(rejected: DataFrame) -> DataFrame:
+    """Rows dropped by each cleaning step (``etape``), steps that drop none included."""
+    steps = rejected.sparkSession.createDataFrame(list(enumerate(REJECTIONS, 1)), "etape int, raison string")
+    return (steps.join(rejected.groupBy("raison").agg(F.count(F.lit(1)).alias("n"), F.count_if("perdue").alias("n_perdues")), "raison", "left")
+            .select("etape", "raison", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("n_perdues", F.lit(0)).alias("n_perdues")))
+
+
 def standard_type(c: Column) -> Column:
     """Lower-case raw type mapped onto the five warehouse types, else Appartement."""
     low = F.lower(c)

@@ -373,8 +373,8 @@ LINK_RULES = {
 }
 
 
-def harvest_links(pages: DataFrame) -> DataFrame:
-    """Distinct absolute listing links per result page.
+def harvest_links(pages: DataFrame, keep=("page_id", "source")) -> DataFrame:
+    """Distinct absolute listing links per result page, with the page's columns ``keep``.
 
     Links are resolved, tested and de-duplicated inside each page's own
     array, so the result needs no shuffle.
@@ -383,7 +383,7 @@ def harvest_links(pages: DataFrame) -> DataFrame:
     hrefs = F.transform(select(F.col("elements"), "a", where=lambda e: attr(e, "href").isNotNull()),
                         lambda e: resolve_link(F.col("url"), attr(e, "href")))
 
-    def keep(link):
+    def is_listing(link):
         cond = F.lit(False)
         for source, parts in LINK_RULES.items():
             c = F.col("source") == source
@@ -392,5 +392,18 @@ def harvest_links(pages: DataFrame) -> DataFrame:
             cond = cond | c
         return cond
 
-    links = F.array_distinct(F.filter(hrefs, keep))
-    return p.select("page_id", "source", F.explode(links).alias("link"))
+    links = F.array_distinct(F.filter(hrefs, is_listing))
+    return p.select(*keep, F.explode(links).alias("link"))
+
+
+def links_to_fetch(results: DataFrame, *fetched: DataFrame) -> DataFrame:
+    """Listing links on result pages that no table of ``fetched`` (url) holds, with the pages that show them.
+
+    Links that differ only in their fragment are one.
+    """
+    link = F.substring_index("link", "#", 1).alias("link")
+    shown = harvest_links(results, keep=("page_id", "source", "fetched_at")).groupBy("source", link).agg(
+        F.countDistinct("page_id").alias("n_pages"), F.max("fetched_at").alias("vu_le"))
+    for table in fetched:
+        shown = shown.join(table.select(F.substring_index("url", "#", 1).alias("link")), "link", "left_anti")
+    return shown.select("source", "link", "n_pages", "vu_le")

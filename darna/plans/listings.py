@@ -175,3 +175,27 @@ SELECT g.batch_id, g.source, coalesce(c.n, 0) AS n_rows, coalesce(c.p, 0) AS n_p
                     CASE WHEN c.n > 0 AND c.p * 100.0 / c.n < 50 THEN 'low_price_share' END], lambda x: x IS NOT NULL) AS warnings
 FROM g LEFT JOIN c USING (batch_id, source)
 """
+
+
+def rejected_listings_job(spark: SparkSession, base: str) -> DataFrame:
+    """What cleaning drops and why; the number of rows that each step drops is written beside it."""
+    path = run_dir(spark, "rejected-listings")
+    rejected = S.write_snapshot(C.rejected_listings(raw(spark, base)), f"{path}/rows")
+    C.rejection_counts(rejected).coalesce(1).write.json(f"{path}/steps")
+    return rejected
+
+
+REJECTED_LISTINGS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (row_id) * FROM annonces_raw),
+k AS (SELECT *, first_value(row_id) OVER (PARTITION BY titre, ville
+             ORDER BY CASE source WHEN 'Avito' THEN 0 WHEN 'Mubawab' THEN 1 ELSE 2 END, row_id) AS kept,
+             (prix IS NOT NULL OR surface_m2 IS NOT NULL) AND (prix IS NULL OR prix BETWEEN 50000 AND 50000000)
+             AND (surface_m2 IS NULL OR surface_m2 BETWEEN 10 AND 10000) AND coalesce(length(ville) > 0, false) AS valid FROM r)
+SELECT k.row_id, k.source, k.url,
+       CASE WHEN k.row_id <> k.kept THEN 'doublon' WHEN k.prix IS NULL AND k.surface_m2 IS NULL THEN 'incomplet'
+            WHEN k.prix NOT BETWEEN 50000 AND 50000000 THEN 'prix' WHEN k.surface_m2 NOT BETWEEN 10 AND 10000 THEN 'surface'
+            ELSE 'ville' END AS raison,
+       CASE WHEN k.row_id <> k.kept THEN k.kept END AS row_id_garde, k.row_id <> k.kept AND k.valid AND NOT g.valid AS perdue
+FROM k JOIN k g ON g.row_id = k.kept
+WHERE k.row_id NOT IN (SELECT row_id FROM ({CLEAN_SQL}))
+"""

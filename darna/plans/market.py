@@ -2,34 +2,35 @@
 
 from __future__ import annotations
 
-import re
-import unicodedata
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from darna.functions.numeric import quantile
+from darna.functions.numeric import nan_to_null, quantile
+from darna.functions.text import first_int, plain_text
 from darna.operators import cleaning as C
-from darna.plans.inputs import PREDICTIONS_SQL, predictions, raw
+from darna.operators import matching as MA
+from darna.operators.warehouse import latest_row_per_url
+from darna.plans.inputs import ANNONCES_SQL, PREDICTIONS_SQL, annonces, predictions, raw
 from darna.schema import UNKNOWN
+from darna.session import materialize
 from darna.sources.snapshots import batch_time
 from darna.sources.tables import read_table
 
 
 def plain_city(name: str) -> str:
     """A city's name without accents, case, doubled blanks, hyphens or a leading "grand"."""
-    letters = "".join(c for c in unicodedata.normalize("NFD", name.lower()) if not unicodedata.combining(c))
-    plain = re.sub(r"[\s\-‐‑]+", " ", letters).strip().removeprefix("grand ")
+    plain = plain_text(name).removeprefix("grand ")
     return "casablanca" if plain == "casa" else plain
 
 
-def _city_key(name: Column) -> Column:
+def city_key(name: Column) -> Column:
+    """The plain name that all spellings of a city share."""
     @F.arrow_udf("string")
-    def city_key(names: pa.Array) -> pa.Array:
+    def plain_cities(names: pa.Array) -> pa.Array:
         return pa.array([None if n is None else plain_city(n) for n in names.to_pylist()], pa.string())
 
-    return city_key(name)
+    return plain_cities(name)
 
 
 def unify_city_names(listings: DataFrame, locations: DataFrame) -> DataFrame:
@@ -38,8 +39,8 @@ def unify_city_names(listings: DataFrame, locations: DataFrame) -> DataFrame:
     Names are compared once per spelling, not once per row.  A name that the
     warehouse lacks, or a blank one, becomes ``Inconnu``.
     """
-    spellings = listings.groupBy("ville").agg(F.count(F.lit(1)).alias("n_rows")).withColumn("_key", _city_key(F.col("ville")))
-    known = (locations.select("ville").distinct().withColumn("_key", _city_key(F.col("ville")))
+    spellings = listings.groupBy("ville").agg(F.count(F.lit(1)).alias("n_rows")).withColumn("_key", city_key(F.col("ville")))
+    known = (locations.select("ville").distinct().withColumn("_key", city_key(F.col("ville")))
              .where("_key <> ''").groupBy("_key").agg(F.min("ville").alias("ville_std")))
     return spellings.join(known, "_key", "left").select("ville", "n_rows", F.coalesce("ville_std", F.lit(UNKNOWN)).alias("ville_std"))
 
@@ -116,3 +117,30 @@ SELECT ville, count(*) AS n, avg(prix_reel - prix_predit) AS mean_residual,
        stddev_samp(prix_reel - prix_predit) AS std_residual
 FROM ({PREDICTIONS_SQL}) WHERE modele = 'RandomForest' AND split = 'test' GROUP BY ville
 """
+
+
+def comparable_listings_job(spark: SparkSession, base: str) -> DataFrame:
+    """The five comparables by which each warehouse listing can be valued."""
+    return MA.comparable_listings(annonces(spark, base))
+
+
+COMPARABLE_LISTINGS_SQL = f"""
+WITH a AS (SELECT id, url, prix, ville, type_bien, CASE WHEN isnan(surface_m2) THEN NULL ELSE surface_m2 END AS s,
+                  [coalesce(parking, 0), coalesce(ascenseur, 0), coalesce(balcon, 0), coalesce(piscine, 0), coalesce(jardin, 0)] AS f
+           FROM ({ANNONCES_SQL}))
+SELECT x.id, (row_number() OVER w)::INTEGER AS rang, y.id AS id_comparable, y.url, y.prix, y.s AS surface_m2
+FROM a x JOIN a y ON x.ville = y.ville AND x.type_bien = y.type_bien AND x.id <> y.id
+WHERE x.ville <> 'Inconnu' AND x.s IS NOT NULL AND y.s IS NOT NULL AND y.prix > 0
+WINDOW w AS (PARTITION BY x.id ORDER BY abs(x.s - y.s), len(list_filter(list_zip(x.f, y.f), lambda p: p[1] <> p[2])), y.id)
+QUALIFY row_number() OVER w <= 5
+"""
+
+
+def match_across_portals_job(spark: SparkSession, base: str) -> DataFrame:
+    """Each url's latest listing, with the url under which reports should count its property."""
+    latest = latest_row_per_url(raw(spark, base))
+    cities = latest.select("ville").distinct().withColumn("_city", city_key(F.col("ville"))).where("_city <> ''")
+    alike = latest.join(cities, "ville", "left").select(
+        "url", "source", nan_to_null(F.col("prix")).alias("prix"), F.col("_city").alias("ville"), F.lower("type_bien").alias("type_bien"),
+        "surface_m2", first_int(F.col("nb_chambres")).alias("chambres"))
+    return MA.match_across_portals(materialize(alike, "latest-listings"))

@@ -160,6 +160,11 @@ def harvest_listing_links_job(spark: SparkSession, base: str) -> DataFrame:
     return E.harvest_links(read_table(spark, base, "pages_results"))
 
 
+def links_to_fetch_job(spark: SparkSession, base: str) -> DataFrame:
+    """Listing links seen on result pages but never fetched: the work list of the next crawl."""
+    return E.links_to_fetch(read_table(spark, base, "pages_results"), read_table(spark, base, "annonces_raw"), _pages(spark, base))
+
+
 def pages_to_city_prices_job(spark: SparkSession, base: str) -> DataFrame:
     """Stored pages of both sources extracted, cleaned and reported as price by city."""
     pages = _pages(spark, base)
