@@ -15,7 +15,7 @@ from darna.operators import evaluate as EV
 from darna.operators import features as FE
 from darna.plans.inputs import raw
 from darna.plans.market import city_key
-from darna.schema import FLAGS
+from darna.schema import FLAGS, UNKNOWN
 from darna.session import materialize
 
 COUNTS = ["chambres", "salles_bain"]
@@ -31,8 +31,12 @@ def listings_by_month(landed: DataFrame) -> DataFrame:
     last = Window.partitionBy("url", "mois").orderBy(F.desc("row_id"))
     once = valid.where("mois is not null").withColumn("_n", F.row_number().over(last)).where("_n = 1")
     cities = once.select("ville").distinct().withColumn("_city", city_key(F.col("ville")))
+
+    def named(category):  # an encoder's categories need a name
+        return F.when(category != "", category).otherwise(UNKNOWN)
+
     return once.withColumn("nouveau", F.col("mois") == F.min("mois").over(Window.partitionBy("url"))).join(cities, "ville").select(
-        "mois", "nouveau", "prix", "surface_m2", F.col("_city").alias("ville"), F.coalesce(F.lower("type_bien"), F.lit("")).alias("type_bien"),
+        "mois", "nouveau", "prix", "surface_m2", named(F.col("_city")).alias("ville"), named(F.lower("type_bien")).alias("type_bien"),
         *[F.coalesce(F.col(f), F.lit(0)).alias(f) for f in FLAGS],
         *[F.least(F.coalesce(first_int(F.col(f"nb_{c}")), F.lit(0)), F.lit(20)).alias(c) for c in COUNTS])
 
