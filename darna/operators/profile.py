@@ -169,25 +169,17 @@ def price_by_amenity_score(df: DataFrame) -> DataFrame:
 def correlation_matrix(df: DataFrame, cols=CORRELATION_COLUMNS) -> DataFrame:
     """Pearson matrix with pairwise NULL deletion, long form, all ordered pairs.
 
-    Each row emits one (pair, x, y) entry per unordered column pair; one
-    grouped aggregation then gives every pair's count and coefficient.  The
-    aggregation combines partially inside each task, so what is shuffled is
-    one small row per pair and task.  Each result row is then emitted in
-    both orientations.
+    Each row is read once per column, next to which the sums with all other
+    columns are kept side by side.  They add up inside each task, so what is
+    shuffled is one small row per column and task.
     """
     cols = list(cols)
-    pairs = list(combinations_with_replacement(range(len(cols)), 2))
-    entries = F.explode(F.array(*[
-        F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"),
-                 F.col(cols[i]).cast("double").alias("x"), F.col(cols[j]).cast("double").alias("y"))
-        for i, j in pairs]))
-    long = df.select(entries.alias("e")).select("e.*")
-    both = F.col("x").isNotNull() & F.col("y").isNotNull()
-    out = long.groupBy("col_a", "col_b").agg(F.count_if(both).alias("n_pairs"), pearson(F.col("x"), F.col("y")).alias("r"))
-    same = F.struct(F.col("col_a"), F.col("col_b"), F.col("n_pairs"), F.col("r"))
-    swapped = F.struct(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), F.col("n_pairs"), F.col("r"))
-    both_ways = F.when(F.col("col_a") == F.col("col_b"), F.array(same)).otherwise(F.array(same, swapped))
-    return out.select(F.explode(both_ways).alias("p")).select("p.*")
+    x, others = F.col("_x"), [f"_{n}" for n in range(len(cols))]
+    values = df.select(*[F.col(c).cast("double").alias(o) for c, o in zip(cols, others)])
+    first = F.explode(F.array(*[F.struct(F.lit(c).alias("col_a"), F.col(o).alias("_x")) for c, o in zip(cols, others)]))
+    sums = values.select(first.alias("_f"), *others).select("_f.*", *others).groupBy("col_a").agg(
+        *[F.struct(F.lit(c).alias("col_b"), F.count_if(x.isNotNull() & F.col(o).isNotNull()).alias("n_pairs"), pearson(x, F.col(o)).alias("r")).alias(o) for c, o in zip(cols, others)])
+    return sums.select("col_a", F.explode(F.array(*others)).alias("p")).select("col_a", "p.*")
 
 
 def target_skewness(df: DataFrame, target: str = "prix") -> DataFrame:

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from darna.operators import evaluate as EV
-from darna.operators.features import FEATURES, coerce_training_input
-from darna.plans.inputs import CLEAN_SQL, PREDICTIONS_SQL, clean, predictions
+from darna.operators.features import FEATURES
+from darna.plans.inputs import PREDICTIONS_SQL, predictions
 from darna.session import run_dir
 from darna.sources.snapshots import write_json_records
 from darna.sources.store import exists
-from darna.sources.tables import read_table
 
 _P = f"({PREDICTIONS_SQL}) p"
 _METRICS = f"""
@@ -159,15 +158,3 @@ SELECT modele, run_id, run_at, r2, mae, lag(r2) OVER (PARTITION BY modele ORDER
        mae < 200000 AS meets_mae
 FROM m
 """
-
-
-def unseen_training_rows_job(spark: SparkSession, base: str) -> DataFrame:
-    """Priced clean rows whose url was never used for training."""
-    seen = read_table(spark, base, "seen_urls").select("url").distinct()
-    rows = coerce_training_input(clean(spark, base))
-    return rows.join(seen, "url", "left_anti").select("row_id", "url")
-
-
-UNSEEN_TRAINING_ROWS_SQL = f"""
-SELECT row_id, url FROM ({CLEAN_SQL}) c WHERE prix IS NOT NULL AND url NOT IN (SELECT url FROM seen_urls WHERE url IS NOT NULL)
-"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from darna.operators import evaluate as EV
 from darna.operators import features as FE
 from darna.operators import models as MD
-from darna.plans.inputs import clean
+from darna.plans.inputs import CLEAN_SQL, clean
 from darna.plans.models import prepare_new_listings, prepared_splits
 from darna.session import materialize, run_dir
 from darna.sources.snapshots import write_json_records
@@ -129,3 +130,35 @@ def _rounded(value: float | None, digits: int) -> float | None:
 
 def training_report_job(spark: SparkSession, base: str) -> DataFrame:
     return training_report(materialize(clean(spark, base), "training-listings"), run_dir(spark, "full-training"))
+
+
+def train_on_unseen(listings: DataFrame, log: str, run_id: str, train: Callable[[DataFrame], object]) -> DataFrame:
+    """Train on the priced listings whose url the log of used urls lacks, and return them.
+
+    Once ``train`` has succeeded, all current urls are added to the log for
+    this run.  Without new listings, or with too few, nothing is trained or
+    logged, so they wait for a later run.
+    """
+    spark = listings.sparkSession
+    unseen = materialize(unseen_listings(listings, spark.read.parquet(log)), "unseen-listings")
+    if unseen.take(1):
+        try:
+            train(unseen)
+        except FE.TooFewRows:
+            return unseen
+        used = listings.where("prix is not null and url is not null").select("url").distinct()
+        used.withColumns({"run_id": F.lit(run_id), "seen_at": F.current_timestamp().cast("timestamp_ntz")}).write.mode("append").parquet(log)
+    return unseen
+
+
+def unseen_training_rows_job(spark: SparkSession, base: str) -> DataFrame:
+    """The listings that no training has used yet; a linear price model is trained on them, and they count as used."""
+    log = f"{run_dir(spark, 'seen-urls')}/log"
+    read_table(spark, base, "seen_urls").write.parquet(log)
+    listings = materialize(clean(spark, base), "training-listings")
+    return train_on_unseen(listings, log, "current", lambda rows: MD.fit("LinearRegression", prepared_splits(rows)[1])).select("row_id", "url")
+
+
+UNSEEN_TRAINING_ROWS_SQL = f"""
+SELECT row_id, url FROM ({CLEAN_SQL}) c WHERE prix IS NOT NULL AND url NOT IN (SELECT url FROM seen_urls WHERE url IS NOT NULL)
+"""

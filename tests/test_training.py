@@ -65,3 +65,23 @@ def test_a_new_record_of_a_run_replaces_the_old(spark):
         found = T.write_json_records(spark.createDataFrame(values, "run_id string, name string"), path, "run_id")
     assert sorted(map(tuple, found.collect())) == [("a", "ô"), ("b", None)]
     assert {json.dumps(json.loads(r.value), ensure_ascii=False) for r in spark.read.text(path).collect()} == {'{"name": "ô"}', '{"name": null}'}
+
+
+def test_urls_are_used_once_training_succeeds(spark):
+    log = f"{run_dir(spark, 'test-seen')}/log"
+    spark.createDataFrame([("u1", "old", None), (None, "old", None)], "url string, run_id string, seen_at timestamp_ntz").write.parquet(log)
+    listings = combine_listings(raw_df(spark, [raw_row(n, titre=f"T{n}", url=f"u{n}", prix=None if n == 4 else 1e6) for n in range(1, 5)]))
+
+    def fail(rows):
+        raise error
+
+    for error in (TooFewRows("few"), RuntimeError("broken")):  # neither run may log its urls
+        try:
+            assert T.train_on_unseen(listings, log, "failed", fail).count() == 2
+        except RuntimeError:
+            assert str(error) == "broken"
+    trained = []
+    assert {r.url for r in T.train_on_unseen(listings, log, "first", trained.append).collect()} == {"u2", "u3"}
+    assert T.train_on_unseen(listings, log, "second", trained.append).collect() == [] and len(trained) == 1
+    seen = spark.read.parquet(log).where("run_id <> 'old'")
+    assert {tuple(r) for r in seen.select("run_id", "url").collect()} == {("first", u) for u in ("u1", "u2", "u3")}
