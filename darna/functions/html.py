@@ -224,14 +224,3 @@ def below(elements: Column, i: Column, tag: str | None = None, cls: str | None =
           cls_contains: str | None = None) -> Column:
     """Descendants of the element at position ``i`` (a bound value) with the tag and class."""
     return select(subtree(elements, i), tag, cls, cls_contains)
-
-
-def inside(elements: Column, ancestor: Column, tag: str | None = None, cls: str | None = None,
-           cls_contains: str | None = None) -> Column:
-    """Descendants of ``ancestor`` with the tag and class, in document order."""
-    return select(elements, tag, cls, cls_contains, where=lambda e: F.array_contains(e["anc"], ancestor["i"]))
-
-
-def children(elements: Column, parent: Column, tag: str | None = None, cls: str | None = None) -> Column:
-    """Direct children of ``parent`` with the tag and class."""
-    return select(elements, tag, cls, where=lambda e: e["parent"] == parent["i"])

@@ -44,8 +44,12 @@ def forest(num_trees: int = 100, max_depth: int = MAX_TREE_DEPTH, seed: int = SE
 
 
 def bounded_forest():
-    """200 trees of depth 10, at least 3 rows to split a node (approximated per child), seed 42."""
-    return forest(num_trees=200, max_depth=10, min_rows=1)
+    """200 trees of depth 10 that split no node of fewer than 3 rows, seed 42.
+
+    MLlib limits the rows of a split's two sides, not of the node: with at
+    least 2 on each side, a node that is split has 4 or more.
+    """
+    return forest(num_trees=200, max_depth=10, min_rows=2)
 
 
 def boosted_trees():
@@ -127,26 +131,6 @@ def fold_column(key: Column, k: int = 5, seed: int = SEED) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), key), F.lit(k)).cast("int")
 
 
-def cross_validate(train: DataFrame, names, k: int = 5) -> DataFrame:
-    """R² per fold for each model, trained on the other folds."""
-    folded = train.withColumn("_fold", fold_column(F.col("url"), k))
-    spark = train.sparkSession
-    rows = []
-    for name in names:
-        for f in range(k):
-            tr = folded.where(F.col("_fold") != f)
-            te = folded.where(F.col("_fold") == f)
-            model = fit(name, tr)
-            r2 = (score(model, te, name).agg(
-                (1 - F.sum((F.col("prix_reel") - F.col("prix_predit")) ** 2)
-                 / F.when(F.var_pop("prix_reel") > 0, F.var_pop("prix_reel") * F.count(F.lit(1)))).alias("r2"))
-                .first()["r2"])
-            rows.append((name, f, r2))
-    df = spark.createDataFrame(rows, "modele string, fold int, r2 double")
-    stats = df.groupBy("modele").agg(F.avg("r2").alias("cv_mean"), F.stddev_pop("r2").alias("cv_std"))
-    return df.join(stats, "modele")
-
-
 def feature_importance(spark, model, features=FEATURES, top: int = 5) -> DataFrame:
     """Importances of a tree model by feature (they sum to 1), with rank and a top-k flag."""
     imp = model.featureImportances.toArray().tolist()

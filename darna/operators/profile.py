@@ -7,8 +7,6 @@ of them.  Rounding in this module is half-even, as in the notebooks.
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 

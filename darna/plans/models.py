@@ -72,10 +72,13 @@ def learning_curve_job(spark: SparkSession, base: str) -> DataFrame:
     return MD.learning_curve(MD.fit("RandomForest", train), test)
 
 
-def cross_validate_job(spark: SparkSession, base: str) -> DataFrame:
-    """Five-fold R² of each model on the training split; folds are fitted concurrently."""
-    _, train, _ = _prepared(spark, base)
-    folded = train.withColumn("_fold", MD.fold_column(F.col("url"), 5))
+def cross_validate(train: DataFrame, names=tuple(MD.MODEL_FACTORIES), k: int = 5) -> DataFrame:
+    """R² of each model on each of ``k`` folds, trained on the others, with its mean and spread.
+
+    Small fits leave most cores idle, so the folds are fitted as concurrent
+    Spark jobs.
+    """
+    spark, folded = train.sparkSession, train.withColumn("_fold", MD.fold_column(F.col("url"), k))
 
     def one(task):
         name, f = task
@@ -85,8 +88,7 @@ def cross_validate_job(spark: SparkSession, base: str) -> DataFrame:
                     / F.when(F.var_pop("prix_reel") > 0, F.var_pop("prix_reel") * F.count(F.lit(1)))).alias("r2")).first()["r2"]
         return name, f, r2
 
-    tasks = [(n, f) for n in MD.MODEL_FACTORIES for f in range(5)]
-    # Small fits leave most cores idle, so fold fits are submitted as concurrent Spark jobs.
+    tasks = [(n, f) for n in names for f in range(k)]
     workers = max(1, min(len(tasks), spark.sparkContext.defaultParallelism))
     with ThreadPoolExecutor(max_workers=workers) as pool:
         rows = list(pool.map(one, tasks))
@@ -95,6 +97,11 @@ def cross_validate_job(spark: SparkSession, base: str) -> DataFrame:
     return df.join(stats, "modele")
 
 
+def cross_validate_job(spark: SparkSession, base: str) -> DataFrame:
+    """Five-fold R² of each model on the training split."""
+    return cross_validate(_prepared(spark, base)[1])
+
+
 def fit_all(spark: SparkSession, names, train: DataFrame) -> dict:
     """Fit several models on the same rows as concurrent Spark jobs."""
     names = list(names)

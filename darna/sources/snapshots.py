@@ -88,13 +88,6 @@ def retention_plan(raw: DataFrame, as_of: dt.datetime, days: int = 30) -> DataFr
     return per_batch.select("batch_id", batch_time().alias("batch_time"), "n_rows", expired.alias("expired"))
 
 
-def apply_retention(raw: DataFrame, as_of: dt.datetime, days: int = 30):
-    """Split raw rows into (kept, expired) by batch age."""
-    plan = retention_plan(raw, as_of, days).select("batch_id", "expired")
-    tagged = raw.join(plan, "batch_id", "left")
-    return tagged.where(~F.col("expired")).drop("expired"), tagged.where(F.col("expired")).drop("expired")
-
-
 def expire_raw_batches(spark: SparkSession, table_path: str, log_path: str, as_of: dt.datetime, days: int = 30) -> DataFrame:
     """Delete the expired batch partitions of a raw table partitioned by ``batch_id``.
 

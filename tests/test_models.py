@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from darna.operators import models as MD
+from darna.plans.models import cross_validate
 from darna.session import run_dir
 
 
@@ -63,3 +64,43 @@ def test_grown_ensemble_weights_by_tree_count(data):
     pe = e2.transform(df).select("row_id", "prediction")
     rows = pe.join(p1, "row_id").join(p2, "row_id").collect()
     assert all(abs(r.prediction - (0.25 * r.p1 + 0.75 * r.p2)) < 1e-6 * abs(r.prediction) for r in rows)
+
+
+def test_lasso_meets_its_optimality_conditions(data):
+    df, x, y = data
+    alpha = 1.5e5  # above the weight of the second feature, which must vanish
+    w = MD.linear(reg=alpha, elastic=1.0, standardization=False).fit(df).coefficients.toArray()
+    xc, yc = x - x.mean(0), y - y.mean()
+    pull = xc.T @ (yc - xc @ w) / len(y)
+    assert w[1] == 0 and abs(pull[1]) <= alpha
+    assert w[0] > 0 and pull[0] == pytest.approx(alpha, rel=1e-3)
+
+
+def test_boosting_moves_by_a_tenth_of_the_residual(data):
+    df, _, _ = data
+    model = MD.boosted_trees().setMaxIter(2).fit(df)
+    first, second = (t.setPredictionCol(f"t{n}") for n, t in enumerate(model.trees))
+    leaves = (model.transform(second.transform(first.transform(df))).groupBy("t1")
+              .agg(F.avg(F.col("prix") - F.col("t0")).alias("residual"), F.avg(F.col("prediction") - F.col("t0")).alias("step")).collect())
+    assert len(leaves) > 4
+    assert [r.step for r in leaves] == pytest.approx([0.1 * r.residual for r in leaves], rel=1e-6, abs=1e-3)
+
+
+def test_bounded_forest_is_bounded(data):
+    df, _, _ = data
+    model = MD.bounded_forest().setNumTrees(5).fit(df.where("row_id % 5 != 0"))
+    assert all(t.depth <= 10 for t in model.trees)
+    assert MD.evaluate({"RandomForestTuned": model}, df, df.where("row_id % 5 = 0")).where("split = 'test'").first().r2 > 0.7
+
+
+def test_folds_are_scored_by_the_others(data):
+    df, x, y = data
+    fold = np.array([r.f for r in df.select("row_id", MD.fold_column(F.col("url"), 3).alias("f")).orderBy("row_id").collect()])
+    a, want = np.column_stack([np.ones(len(y)), x]), {}
+    for f in range(3):
+        coef, *_ = np.linalg.lstsq(a[fold != f], y[fold != f], rcond=None)
+        held = y[fold == f]
+        want[f] = 1 - ((held - a[fold == f] @ coef) ** 2).sum() / ((held - held.mean()) ** 2).sum()
+    got = cross_validate(df, ["LinearRegression"], 3).collect()
+    assert {r.fold: r.r2 for r in got} == pytest.approx(want, rel=1e-6)
+    assert got[0].cv_mean == pytest.approx(np.mean(list(want.values()))) and got[0].cv_std == pytest.approx(np.std(list(want.values())))
