@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from darna.llm import bpe, decontamination, near_duplicates, secrets, toxicity
-from darna.llm.shingles import bound_batches
-from darna.session import materialize
+from darna.session import bound_batches, materialize
 
 TOXIC_FROM = 0.7
 BATCH_BYTES = 1 << 20  # the workers of all stages share the executors' memory

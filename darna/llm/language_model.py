@@ -24,8 +24,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from darna.llm.shingles import bound_batches, mix
-from darna.session import materialize, release
+from darna.llm.shingles import mix
+from darna.session import bound_batches, materialize, release
 
 ORDER = 5
 NODES = 1 << 22  # nodes of an order at most

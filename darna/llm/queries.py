@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from darna.llm import bpe, decontamination, fingerprints, language, language_model, near_duplicates, repeated_text, secrets, token_files, toxicity, url_filter
-from darna.llm.shingles import bound_batches
-from darna.session import run_dir
+from darna.session import bound_batches, run_dir
 
 END_OF_TEXT = 2
 TOXIC_FROM = 0.7

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -80,15 +79,6 @@ def in_portions(texts, size: int = 1_000_000):
         yield portion
 
 
-def bound_batches(spark: SparkSession, size: int = 4 << 20) -> None:
-    """Let Spark hand Python workers about ``size`` bytes of rows at a time.
-
-    By default it counts rows only, and some thousand whole texts at once are
-    much for workers that share an executor's memory.
-    """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
-
-
 def in_slices(judge, *columns: pa.Array, rows: int = 256) -> pa.Array:
     """Apply a function of Arrow arrays to a few rows at a time, so that its Python objects stay few.
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 
 from darna.functions import html
@@ -82,3 +83,9 @@ def test_a_page_that_fails_is_named(spark, monkeypatch):
 def test_dots_in_links_are_worked_off(spark, href, link):
     row = spark.createDataFrame([("http://a.example/b/c/d", href)], "base string, href string")
     assert row.select(E.resolve_link(row["base"], row["href"])).first()[0] == link
+
+
+def test_few_pages_are_held_as_elements_at_a_time():
+    page = "<p>" + "x" * (html.PORTION // 4 - 3)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(12)), pa.array([page] * 10 + [None, page * 9])], ["page_id", "html"])
+    assert [p.column("page_id").to_pylist() for p in html.portions(batch, "html")] == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9, 10], [11]]
