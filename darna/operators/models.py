@@ -11,19 +11,24 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (GBTRegressionModel, GBTRegressor, LinearRegression, LinearRegressionModel,
                                    RandomForestRegressionModel, RandomForestRegressor)
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import DenseVector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from darna.operators.evaluate import regression_metrics
 from darna.operators.features import FEATURES
+from darna.session import materialize, release, run_dir
 
 LABEL = "prix"
 # MLlib's deepest supported tree; the forests are meant to be grown without a depth limit.
 MAX_TREE_DEPTH = 30
+# Rows times trees that are trained, and held in memory, at once.
+ROWS_AT_ONCE = 400_000
 SEED = 42
 
 
@@ -43,6 +48,86 @@ def forest(num_trees: int = 100, max_depth: int = MAX_TREE_DEPTH, seed: int = SE
                                  subsamplingRate=1.0, bootstrap=True, cacheNodeIds=True, checkpointInterval=10)
 
 
+class StoredPart(NamedTuple):
+    """Some trees of a forest, stored at ``path``."""
+    path: str
+    trees: int
+
+    def load(self) -> RandomForestRegressionModel:
+        return RandomForestRegressionModel.load(self.path)
+
+
+class StoredForest:
+    """A forest in stored parts, of which one at a time is in memory.
+
+    Fully grown trees have up to two nodes for each training row, so all trees
+    of a large table don't fit into the memory of Spark's driver.
+    """
+
+    def __init__(self, parts: list[StoredPart]):
+        self.parts = parts
+
+    @property
+    def getNumTrees(self) -> int:
+        return sum(p.trees for p in self.parts)
+
+    @property
+    def featureImportances(self) -> DenseVector:
+        return DenseVector(sum(p.load().featureImportances.toArray() * p.trees for p in self.parts) / self.getNumTrees)
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Add the mean ``prediction`` of all trees; with several parts, each one's sum is stored before the next is loaded."""
+        if len(self.parts) == 1:
+            return self.parts[0].load().transform(df)
+        out, last = df.withColumn("_sum", F.lit(0.0)), None
+        for p in self.parts:
+            scored = p.load().setPredictionCol("_part").transform(out)
+            out = materialize(scored.withColumn("_sum", F.col("_sum") + F.col("_part") * p.trees).drop("_part"), "forest-sums")
+            if last is not None:
+                release(last)
+            last = out
+        return out.withColumn("prediction", F.col("_sum") / self.getNumTrees).drop("_sum")
+
+    def save(self, path: str) -> None:
+        for p in self.parts:
+            p.load().write().overwrite().save(f"{path}/{p.path.rsplit('/', 1)[1]}")
+        self.save_index(path)
+
+    def save_index(self, path: str) -> None:
+        """What ``load`` needs to find the parts."""
+        spark = SparkSession.builder.getOrCreate()
+        rows = [(n, p.path.rsplit("/", 1)[1], p.trees) for n, p in enumerate(self.parts)]
+        spark.createDataFrame(rows, "n int, name string, trees int").coalesce(1).write.mode("overwrite").json(f"{path}/parts")
+
+    @staticmethod
+    def load(path: str) -> StoredForest:
+        rows = SparkSession.builder.getOrCreate().read.schema("n int, name string, trees int").json(f"{path}/parts").orderBy("n").collect()
+        return StoredForest([StoredPart(f"{path}/{r['name']}", r["trees"]) for r in rows])
+
+
+@dataclass
+class FullForest:
+    """Trains fully grown trees part by part, so that the rows of a part's trees are at most ``ROWS_AT_ONCE`` together."""
+    num_trees: int = 100
+    max_depth: int = MAX_TREE_DEPTH
+    seed: int = SEED
+
+    def fit(self, train: DataFrame, path: str | None = None) -> StoredForest:
+        """The forest, stored under ``path`` (a fresh folder by default)."""
+        path, rows, parts = path or run_dir(train.sparkSession, "forest"), train.count(), []
+        size = next((n for n in (self.num_trees, 10, 5, 2) if n * rows <= ROWS_AT_ONCE), 1)
+        for n, first in enumerate(range(0, self.num_trees, size)):
+            trees = min(size, self.num_trees - first)
+            # Samples depend on the seed plus a partition's number, so seeds of parts lie far apart.
+            model = forest(trees, self.max_depth, self.seed + n * 1_000_003).fit(train)
+            parts.append(StoredPart(f"{path}/part_{n:03d}", trees))
+            model.write().overwrite().save(parts[-1].path)
+            del model
+        stored = StoredForest(parts)
+        stored.save_index(path)
+        return stored
+
+
 def bounded_forest():
     """200 trees of depth 10 that split no node of fewer than 3 rows, seed 42.
 
@@ -75,7 +160,7 @@ MODEL_FACTORIES = {
     "LinearRegression": lambda tr: linear(),
     "Ridge": lambda tr: linear(reg=ridge_param(tr, 1.0), standardization=False),
     "Lasso": lambda tr: linear(reg=100.0, elastic=1.0, standardization=False),
-    "RandomForest": lambda tr: forest(),
+    "RandomForest": lambda tr: FullForest(),
     "RandomForestTuned": lambda tr: bounded_forest(),
     "GradientBoosting": lambda tr: boosted_trees(),
 }
@@ -92,22 +177,27 @@ def score(model, df: DataFrame, name: str) -> DataFrame:
             .withColumnRenamed("prediction", "prix_predit").withColumn("prix_reel", F.col(LABEL)))
 
 
-def learning_curve(model: RandomForestRegressionModel, test: DataFrame, step: int = 10) -> DataFrame:
+def learning_curve(model: RandomForestRegressionModel | StoredForest, test: DataFrame, step: int = 10) -> DataFrame:
     """Test R² and RMSE of the forest's first 10, 20, ... trees.
 
-    Each tree scores the test rows once (one column per tree, all in one
-    projection); an epoch's prediction is the mean of its tree columns.
+    Each tree scores the test rows once (one column per tree, all of a part in
+    one projection); an epoch's prediction is the mean of its tree columns.
     """
-    trees = model.trees
-    scored = test
-    for i, t in enumerate(trees):
-        scored = t.setFeaturesCol("features").setPredictionCol(f"_t{i}").transform(scored)
-    epochs = []
-    for e in range(1, len(trees) // step + 1):
-        k = e * step
-        pred = sum((F.col(f"_t{i}") for i in range(k)), F.lit(0.0)) / k
-        epochs.append(F.struct(F.lit(e).alias("epoch"), F.lit(k).alias("n_trees"), pred.alias("p")))
-    long = scored.select(F.col(LABEL).alias("y"), F.explode(F.array(*epochs)).alias("x")).select("y", "x.*")
+    scored, done = test.select(LABEL, "features", F.lit(0.0).alias("_sum"), F.array().cast("array<double>").alias("_sums")), 0
+    parts = model.parts if isinstance(model, StoredForest) else [model]
+    for part in parts:
+        total, sums = F.col("_sum"), []
+        for i, t in enumerate(part.trees if isinstance(part, RandomForestRegressionModel) else part.load().trees):
+            scored = t.setFeaturesCol("features").setPredictionCol(f"_t{i}").transform(scored)
+            total, done = total + F.col(f"_t{i}"), done + 1
+            if done % step == 0:
+                sums.append(total)
+        scored = scored.select(LABEL, "features", total.alias("_sum"), F.concat("_sums", F.array(*sums).cast("array<double>")).alias("_sums"))
+        if len(parts) > 1:
+            scored = materialize(scored, "forest-epochs")
+    epoch = F.col("pos") + 1
+    long = scored.select(F.col(LABEL).alias("y"), F.posexplode("_sums")).select(
+        "y", epoch.alias("epoch"), (epoch * step).alias("n_trees"), (F.col("col") / (epoch * step)).alias("p"))
     m = long.groupBy("epoch", "n_trees").agg(
         F.sum((F.col("y") - F.col("p")) ** 2).alias("sse"), (F.var_pop("y") * F.count(F.lit(1))).alias("sst"),
         F.count(F.lit(1)).alias("n"))
@@ -119,9 +209,8 @@ def evaluate(models: dict, train: DataFrame, test: DataFrame) -> DataFrame:
     """Regression metrics of each model on both splits, long form."""
     scored = None
     for name, model in models.items():
-        part = (score(model, train, name).withColumn("split", F.lit("train"))
-                .unionByName(score(model, test, name).withColumn("split", F.lit("test"))))
-        part = part.select("modele", "split", "prix_reel", "prix_predit")
+        both = train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))
+        part = score(model, both, name).select("modele", "split", "prix_reel", "prix_predit")
         scored = part if scored is None else scored.unionByName(part)
     return regression_metrics(scored.withColumn("run_id", F.lit("run")), keys=("modele", "split"))
 
@@ -153,7 +242,7 @@ class ForestEnsemble:
         pred = F.lit(0.0)
         out = df
         for i, fr in enumerate(self.forests):
-            out = fr.setPredictionCol(f"_f{i}").transform(out)
+            out = fr.transform(out).withColumnRenamed("prediction", f"_f{i}")
             pred = pred + F.col(f"_f{i}") * (fr.getNumTrees / total)
         return out.withColumn("prediction", pred).drop(*[f"_f{i}" for i in range(len(self.forests))])
 
@@ -171,14 +260,14 @@ class ForestEnsemble:
 
 
 MODEL_CLASSES = {"LinearRegression": LinearRegressionModel, "Ridge": LinearRegressionModel,
-                 "Lasso": LinearRegressionModel, "RandomForest": RandomForestRegressionModel,
+                 "Lasso": LinearRegressionModel, "RandomForest": StoredForest,
                  "RandomForestTuned": RandomForestRegressionModel, "GradientBoosting": GBTRegressionModel}
 
 
 def save_state(spark, path: str, models: dict, prep) -> None:
     """Persist models (MLlib format) and fitted statistics (Parquet and JSON)."""
     for name, m in models.items():
-        m.write().overwrite().save(f"{path}/models/{name}")
+        (m if isinstance(m, StoredForest) else m.write().overwrite()).save(f"{path}/models/{name}")
     prep.vocabulary.write.mode("overwrite").parquet(f"{path}/vocabulary")
     stats = {"medians": prep.medians, "modes": prep.modes, "scaler": prep.scaler}
     spark.createDataFrame([(json.dumps(stats),)], "stats string").coalesce(1).write.mode("overwrite").json(f"{path}/stats")

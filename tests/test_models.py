@@ -54,6 +54,25 @@ def test_forest_epochs_and_state(spark, data):
     assert a == b
 
 
+def test_forest_of_stored_parts(spark, data, monkeypatch):
+    """Trees that don't fit into memory together give the same figures as one forest of them all."""
+    train, test = data[0].where("row_id % 5 != 0"), data[0].where("row_id % 5 = 0")
+    monkeypatch.setattr(MD, "ROWS_AT_ONCE", 10 * train.count())
+    model = MD.FullForest(num_trees=20, max_depth=4).fit(train)
+    assert [p.trees for p in model.parts] == [10, 10] and model.getNumTrees == 20
+    trees = [t for p in model.parts for t in p.load().trees]
+    rows = model.transform(test).orderBy("row_id").collect()
+    assert [r.prediction for r in rows] == pytest.approx([np.mean([t.predict(r.features) for t in trees]) for r in rows])
+    curve = MD.learning_curve(model, test).collect()
+    final = MD.evaluate({"RandomForest": model}, train, test).where("split = 'test'").first()
+    assert [r.n_trees for r in curve] == [10, 20] and curve[-1].accuracy == pytest.approx(final.r2)
+    assert sum(model.featureImportances.toArray()) == pytest.approx(1.0)
+    path = run_dir(spark, "forest-copy")
+    model.save(path)
+    again = MD.StoredForest.load(path).transform(test).orderBy("row_id").collect()
+    assert [r.prediction for r in again] == [r.prediction for r in rows]
+
+
 def test_grown_ensemble_weights_by_tree_count(data):
     df, _, _ = data
     e1 = MD.ForestEnsemble([MD.forest(num_trees=10, max_depth=5).fit(df)])
