@@ -5,7 +5,6 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
-from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +31,7 @@ def load_forest(store: VersionedStore, version: int | None = None) -> tuple[MD.F
     """The forest as of a version (the newest by default), and the preparation that its rows need."""
     info = store.commit_info(version)
     _, vocabulary, state = MD.load_state(store.spark, store.path(info["forests"][0], "state"), [])
-    forests = [RandomForestRegressionModel.load(store.path(v, "forest")) for v in info["forests"]]
+    forests = [MD.StoredForest.load(store.path(v, "forest")) for v in info["forests"]]
     return MD.ForestEnsemble(forests), state | {"vocabulary": vocabulary}
 
 
@@ -69,8 +68,7 @@ def grow_forest(listings: DataFrame, store: VersionedStore, run_id: str, *seen:
         except FE.TooFewRows:
             return 0
         MD.save_state(store.spark, store.path(version, "state"), {}, preparation)
-    forest = MD.forest(num_trees=trees, max_depth=depth, seed=MD.SEED + len(forests)).fit(train)
-    forest.write().overwrite().save(store.path(version, "forest"))
+    MD.FullForest(trees, depth, MD.SEED + len(forests)).fit(train, store.path(version, "forest"))
     used = listings.where("prix is not null").select("url").distinct().withColumn("run_id", F.lit(run_id))
     store.write_table(version, "seen", used)
     store.commit(version, {"run_id": run_id, "forests": [*forests, version]})
@@ -110,7 +108,7 @@ def training_report(listings: DataFrame, path: str, trees: int = 100, depth: int
     began, spark = time.time(), listings.sparkSession
     steps = [(r["step"], r["rows_before"], r["rows_after"], r["dropped"]) for r in FE.step_funnel(listings).orderBy("step_no").collect()]
     preparation, train, test = prepared_splits(listings)
-    forest = MD.forest(num_trees=trees, max_depth=depth).fit(train)
+    forest = MD.FullForest(trees, depth).fit(train)
     MD.save_state(spark, f"{path}/state", {"RandomForest": forest}, preparation)
     epochs = [(r["epoch"], r["n_trees"], _rounded(r["accuracy"], 4), _rounded(r["loss"], 2)) for r in MD.learning_curve(forest, test).orderBy("epoch").collect()]
     final = {r["split"]: r for r in MD.evaluate({"RandomForest": forest}, train, test).collect()}
