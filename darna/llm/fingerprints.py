@@ -9,6 +9,8 @@ two corrects for bins that agree by chance.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -78,6 +80,25 @@ def likeness(one: Column, other: Column) -> Column:
     return F.when((one == "") & (other == ""), 1.0).otherwise(agreeing(F.encode(one, "UTF-8"), F.encode(other, "UTF-8")))
 
 
+def _range_of(value: Column, borders: list[int]) -> Column:
+    """How many of the ascending borders are not above a value.
+
+    They are looked up by groups, then within one: comparing each row with
+    hundreds of borders would leave much garbage in an executor's memory.
+    """
+    if not borders:
+        return F.lit(0)
+    width = math.isqrt(len(borders)) + 1
+    groups = [borders[at:at + width] for at in range(0, len(borders), width)]
+
+    def reached(among: Column) -> Column:
+        return F.size(F.filter(among, lambda b: b <= value))
+
+    group = reached(F.array(*(F.lit(g[0]) for g in groups)))
+    within = F.element_at(F.array(*(F.array(*map(F.lit, g)) for g in groups)), F.greatest(group, F.lit(1)))
+    return F.greatest(group - 1, F.lit(0)) * width + reached(within)
+
+
 def with_next(docs: DataFrame, key: str, columns: dict[str, str], tie: str) -> DataFrame:
     """Add values of the row that follows in ascending order of ``key``; the first row follows the last.
 
@@ -90,8 +111,7 @@ def with_next(docs: DataFrame, key: str, columns: dict[str, str], tie: str) -> D
     order = F.coalesce(F.col(key), F.lit(-(1 << 63))).cast("long")
     cuts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     borders = sorted(set(docs.select(F.percentile_approx(order, [n / cuts for n in range(1, cuts)], 100 * cuts)).first()[0] or []))
-    ranged = docs.withColumn("_key", order).withColumn(
-        "_range", F.size(F.filter(F.array(*map(F.lit, borders)), lambda b: b <= F.col("_key"))) if borders else F.lit(0))
+    ranged = docs.withColumn("_key", order).withColumn("_range", _range_of(F.col("_key"), borders))
     # One row for each range.
     firsts = ranged.groupBy("_range").agg(F.min("_key").alias("k")).orderBy("_range").collect()
     before = {b["k"]: a["_range"] for a, b in zip([firsts[-1], *firsts[:-1]], firsts)} if firsts else {}
