@@ -75,6 +75,11 @@ class StoredForest:
     def featureImportances(self) -> DenseVector:
         return DenseVector(sum(p.load().featureImportances.toArray() * p.trees for p in self.parts) / self.getNumTrees)
 
+    @property
+    def toDebugString(self) -> str:
+        """The trees of all parts in words."""
+        return "\n".join(p.load().toDebugString for p in self.parts)
+
     def transform(self, df: DataFrame) -> DataFrame:
         """Add the mean ``prediction`` of all trees; with several parts, each one's sum is stored before the next is loaded."""
         if len(self.parts) == 1:
@@ -119,7 +124,7 @@ class FullForest:
         for n, first in enumerate(range(0, self.num_trees, size)):
             trees = min(size, self.num_trees - first)
             # Samples depend on the seed plus a partition's number, so seeds of parts lie far apart.
-            model = forest(trees, self.max_depth, self.seed + n * 1_000_003).fit(train)
+            model = forest(num_trees=trees, max_depth=self.max_depth, seed=self.seed + n * 1_000_003).fit(train)
             parts.append(StoredPart(f"{path}/part_{n:03d}", trees))
             model.write().overwrite().save(parts[-1].path)
             del model
