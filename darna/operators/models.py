@@ -20,6 +20,7 @@ from pyspark.ml.linalg import DenseVector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from darna.operators.deep_forest import UPPER_DEPTH, DeepForest
 from darna.operators.evaluate import regression_metrics
 from darna.operators.features import FEATURES
 from darna.session import materialize, release, run_dir
@@ -29,6 +30,8 @@ LABEL = "prix"
 MAX_TREE_DEPTH = 30
 # Rows times trees that are trained, and held in memory, at once.
 ROWS_AT_ONCE = 400_000
+# Folder of a forest whose trees were grown in tasks.
+DEEP = "deep"
 SEED = 42
 
 
@@ -105,22 +108,42 @@ class StoredForest:
         spark.createDataFrame(rows, "n int, name string, trees int").coalesce(1).write.mode("overwrite").json(f"{path}/parts")
 
     @staticmethod
-    def load(path: str) -> StoredForest:
+    def load(path: str) -> StoredForest | DeepForest:
+        """The forest that ``FullForest`` or ``save`` stored at ``path``."""
         rows = SparkSession.builder.getOrCreate().read.schema("n int, name string, trees int").json(f"{path}/parts").orderBy("n").collect()
+        if rows[0]["name"] == DEEP:
+            return DeepForest(f"{path}/{DEEP}", rows[0]["trees"])
         return StoredForest([StoredPart(f"{path}/{r['name']}", r["trees"]) for r in rows])
 
 
+def save_forest(model: StoredForest | DeepForest, path: str) -> None:
+    if isinstance(model, DeepForest):
+        model.save(f"{path}/{DEEP}")
+        StoredForest([StoredPart(model.path, model.getNumTrees)]).save_index(path)
+    else:
+        model.save(path)
+
+
 @dataclass
 class FullForest:
-    """Trains fully grown trees part by part, so that the rows of a part's trees are at most ``ROWS_AT_ONCE`` together."""
+    """Trains fully grown trees.
+
+    Ten or more at a time are MLlib forests as long as their rows are at most
+    ``ROWS_AT_ONCE`` together; trees of larger tables are grown in tasks.
+    """
     num_trees: int = 100
     max_depth: int = MAX_TREE_DEPTH
     seed: int = SEED
 
-    def fit(self, train: DataFrame, path: str | None = None) -> StoredForest:
+    def fit(self, train: DataFrame, path: str | None = None) -> StoredForest | DeepForest:
         """The forest, stored under ``path`` (a fresh folder by default)."""
         path, rows, parts = path or run_dir(train.sparkSession, "forest"), train.count(), []
-        size = next((n for n in (self.num_trees, 10, 5, 2) if n * rows <= ROWS_AT_ONCE), 1)
+        size = next((n for n in (self.num_trees, 10) if n * rows <= ROWS_AT_ONCE), 0)
+        if not size:
+            upper = forest(num_trees=self.num_trees, max_depth=min(self.max_depth, UPPER_DEPTH), seed=self.seed).fit(train)
+            deep = DeepForest.grow(upper, train, LABEL, f"{path}/{DEEP}", max(0, self.max_depth - UPPER_DEPTH), self.seed)
+            StoredForest([StoredPart(deep.path, self.num_trees)]).save_index(path)
+            return deep
         for n, first in enumerate(range(0, self.num_trees, size)):
             trees = min(size, self.num_trees - first)
             # Samples depend on the seed plus a partition's number, so seeds of parts lie far apart.
@@ -182,7 +205,7 @@ def score(model, df: DataFrame, name: str) -> DataFrame:
             .withColumnRenamed("prediction", "prix_predit").withColumn("prix_reel", F.col(LABEL)))
 
 
-def learning_curve(model: RandomForestRegressionModel | StoredForest, test: DataFrame, step: int = 10) -> DataFrame:
+def learning_curve(model: RandomForestRegressionModel | StoredForest | DeepForest, test: DataFrame, step: int = 10) -> DataFrame:
     """Test R² and RMSE of the forest's first 10, 20, ... trees.
 
     Each tree scores the test rows once (one column per tree, all of a part in
@@ -190,6 +213,10 @@ def learning_curve(model: RandomForestRegressionModel | StoredForest, test: Data
     """
     scored, done = test.select(LABEL, "features", F.lit(0.0).alias("_sum"), F.array().cast("array<double>").alias("_sums")), 0
     parts = model.parts if isinstance(model, StoredForest) else [model]
+    if isinstance(model, DeepForest):
+        so_far = lambda n: F.aggregate(F.slice("_sums", 1, n), F.lit(0.0), lambda a, b: a + b)
+        scored, parts = model.sums(test.select(LABEL, "features"), step), []
+        scored = scored.withColumn("_sums", F.array(*(so_far(n + 1) for n in range(model.getNumTrees // step))))
     for part in parts:
         total, sums = F.col("_sum"), []
         for i, t in enumerate(part.trees if isinstance(part, RandomForestRegressionModel) else part.load().trees):
@@ -272,7 +299,10 @@ MODEL_CLASSES = {"LinearRegression": LinearRegressionModel, "Ridge": LinearRegre
 def save_state(spark, path: str, models: dict, prep) -> None:
     """Persist models (MLlib format) and fitted statistics (Parquet and JSON)."""
     for name, m in models.items():
-        (m if isinstance(m, StoredForest) else m.write().overwrite()).save(f"{path}/models/{name}")
+        if isinstance(m, StoredForest | DeepForest):
+            save_forest(m, f"{path}/models/{name}")
+        else:
+            m.write().overwrite().save(f"{path}/models/{name}")
     prep.vocabulary.write.mode("overwrite").parquet(f"{path}/vocabulary")
     stats = {"medians": prep.medians, "modes": prep.modes, "scaler": prep.scaler}
     spark.createDataFrame([(json.dumps(stats),)], "stats string").coalesce(1).write.mode("overwrite").json(f"{path}/stats")

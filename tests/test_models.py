@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from darna.operators import deep_forest as DF
 from darna.operators import models as MD
 from darna.plans.models import cross_validate
 from darna.session import run_dir
@@ -123,3 +124,33 @@ def test_folds_are_scored_by_the_others(data):
     got = cross_validate(df, ["LinearRegression"], 3).collect()
     assert {r.fold: r.r2 for r in got} == pytest.approx(want, rel=1e-6)
     assert got[0].cv_mean == pytest.approx(np.mean(list(want.values()))) and got[0].cv_std == pytest.approx(np.std(list(want.values())))
+
+
+def test_forest_grown_in_tasks(spark, data, monkeypatch):
+    """Where not even ten trees fit into memory, trees are still grown to the last row, and scored, kept and explained as others."""
+    train, test = data[0].where("row_id % 5 != 0"), data[0].where("row_id % 5 = 0")
+    monkeypatch.setattr(MD, "ROWS_AT_ONCE", train.count())
+    monkeypatch.setattr(MD, "UPPER_DEPTH", 2)
+    path = run_dir(spark, "deep-forest")
+    model = MD.FullForest(num_trees=10).fit(train, path)
+    assert isinstance(model, MD.DeepForest) and all(t.depth <= 2 for t in model.upper().trees)
+    trees = model.branches().groupBy("tree").agg(F.sum(F.size("feature")).alias("nodes"), F.sum("weight").alias("rows")).collect()
+    assert len(trees) == 10 and all(r.nodes > train.count() for r in trees)  # about 0.63 leaves a row, and as many splits
+    assert np.mean([r.rows for r in trees]) == pytest.approx(train.count(), rel=0.1)
+    y, p = np.array([(r.prix, r.prediction) for r in model.transform(test).collect()]).T
+    r2 = 1 - ((y - p) ** 2).sum() / ((y - y.mean()) ** 2).sum()
+    curve = MD.learning_curve(MD.StoredForest.load(path), test, step=5).collect()
+    assert len(y) == 60 and r2 > 0.8
+    assert [r.n_trees for r in curve] == [5, 10] and curve[-1].accuracy == pytest.approx(r2)
+    importance = model.featureImportances.toArray()
+    assert sum(importance) == pytest.approx(1.0) and importance == pytest.approx([0.8, 0.2], abs=0.1)
+
+
+def test_a_grown_branch_takes_the_best_splits():
+    x = np.array([[1.0, 2, 3, 4, 1, 2], [5.0, 5, 6, 6, 7, 7]])
+    root, y = np.array([0, 0, 0, 0, 1, 1]), np.array([10.0, 10, 30, 50, 7, 7])
+    owner, feature, value, _ = DF.grow(root, x, y, np.ones(6), 30)
+    assert owner.tolist() == [0] * 5 + [1] and feature.tolist() == [0, -1, 0, -1, -1, -1]
+    assert value.tolist() == [2.5, 10, 3.5, 30, 50, 7]
+    first = np.array([0] * 5 + [5])
+    assert DF.descend(first[[0, 0, 0, 0, 5, 5]], x.T, first, feature, value).tolist() == y.tolist()
