@@ -29,7 +29,7 @@ LABEL = "prix"
 # MLlib's deepest supported tree; the forests are meant to be grown without a depth limit.
 MAX_TREE_DEPTH = 30
 # Rows times trees that are trained, and held in memory, at once.
-ROWS_AT_ONCE = 400_000
+ROWS_AT_ONCE = 200_000
 # Folder of a forest whose trees were grown in tasks.
 DEEP = "deep"
 SEED = 42
