@@ -32,20 +32,37 @@ def model(spark):
     return language_model.train(spark.createDataFrame([(t, "old") for t in TRAINING], "text string, words string"))
 
 
-def test_scores_match_a_plain_version(model, monkeypatch):
-    monkeypatch.setattr(language_model, "PORTION", 7)  # long texts are read in pieces
+def plain_counts() -> dict[bytes, Counter]:
+    """How often each byte follows each context of the training texts."""
     counts: dict[bytes, Counter] = {}
     for text in TRAINING:
         whole = END * ORDER + (text or "").encode().lower() + END
         for at in range(ORDER, len(whole)):
             for back in range(ORDER + 1):
                 counts.setdefault(whole[at - back:at], Counter())[whole[at]] += 1
+    return counts
+
+
+def test_scores_match_a_plain_version(model, monkeypatch):
+    monkeypatch.setattr(language_model, "PORTION", 7)  # long texts are read in pieces
+    counts = plain_counts()
     texts = [b"", b"the cat", b"the hat sat on a cat", "zebra é".encode(), bytes(random.Random(2).choices(b"thecas \n", k=300))]
     for text, score in zip(texts, model.contexts.value.score(texts), strict=True):
         whole = END * ORDER + text + END
         assert score == pytest.approx(sum(plain_log(counts, whole[at - ORDER:at], whole[at]) for at in range(ORDER, len(whole))))
 
 
+def test_contexts_that_no_task_holds_count_as_well(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "NODES", 60)  # only contexts of the long training text are frequent
+    model, counts = language_model.train(spark.createDataFrame([(t,) for t in TRAINING], "text string")), plain_counts()
+    texts = ["", None, "the cat", "the hat sat on a cat", "a b\t c the mat", "zebra é", "a\n b\t c " * 400]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    found = {r.doc_id: r.score for r in language_model.score_texts(rows, model).collect()}
+    for doc_id, text in enumerate(texts):
+        whole = END * ORDER + (text or "").encode() + END
+        assert found[doc_id] == pytest.approx(sum(plain_log(counts, whole[at - ORDER:at], whole[at]) for at in range(ORDER, len(whole))))
+
+
 def test_next_bytes_share_all_probability_also_where_rare_nodes_are_left_out():
     codes = np.concatenate([c for _, c in language_model._portions([t.encode() for t in ("abracadabra", "abrasive", "cadaver " * 9)])])
     nodes = {}
